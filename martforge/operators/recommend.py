@@ -169,8 +169,13 @@ def recommend_products(
     return scores.orderBy(F.col("recommendation_score").desc(), F.col("product_key").asc()).limit(k)
 
 
-def co_purchase_counts(fact: DataFrame, products: DataFrame, chunk: int = 512) -> DataFrame:
-    """freq(a, p) for every ordered pair of distinct catalogue products sharing a customer.
+def co_purchase_counts(
+    fact: DataFrame, products: DataFrame, chunk: int = 512, distinct_customers: bool = False
+) -> DataFrame:
+    """freq(a, p) for every ordered pair of distinct products of ``products`` sharing a customer.
+
+    freq sums (anchor lines) x (lines of p) over customers, or counts the
+    shared customers when ``distinct_customers`` is set.
 
     Lines are first counted per (customer, product).  A customer buying d
     products yields d x (d - 1) pairs, so a heavy customer (the guest account
@@ -185,6 +190,8 @@ def co_purchase_counts(fact: DataFrame, products: DataFrame, chunk: int = 512) -
         .groupBy("customer_key", "product_key")
         .agg(F.count("*").alias("n"))
     )
+    if distinct_customers:
+        counts = counts.withColumn("n", F.lit(1).cast("bigint"))
     degree = counts.groupBy("customer_key").agg(F.count("*").alias("_d"))
     sized = counts.join(degree, "customer_key").withColumn("_slices", F.ceil(F.col("_d") / F.lit(chunk)).cast("int"))
     left = sized.select(

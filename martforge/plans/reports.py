@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.operators import joins, kpis, leaderboards, recommend, windows
-from martforge.sources.star import load_star
+from martforge.operators import analytics, approx, graph, joins, kpis, leaderboards, quality, recommend, warehouse, windows
+from martforge.plans import build, marts
+from martforge.sources.star import load_star, read_table
+from martforge.sources.workspace import new_run_folder
+from martforge.schema import PRIMARY_KEYS
 
 # Parameters of the recommendation reports.
 ANCHOR = 11
@@ -171,3 +174,153 @@ def recommend_products(spark: SparkSession, path: str) -> DataFrame:
 
 def recommend_for_anchors(spark: SparkSession, path: str) -> DataFrame:
     return recommend.recommend_for_anchors(load_star(spark, path), RECENT_SINCE, TOP_K)
+
+
+def _raw_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, path, name) for name in PRIMARY_KEYS}
+
+
+def primary_key_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_primary_keys(_raw_tables(spark, path))
+
+
+def not_null_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_not_null(_raw_tables(spark, path))
+
+
+def foreign_key_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_foreign_keys(load_star(spark, path))
+
+
+def column_bound_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_column_bounds(_raw_tables(spark, path))
+
+
+def quarantined_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    return quality.quarantined_order_lines(load_star(spark, path))
+
+
+def fact_repeat_report(spark: SparkSession, path: str) -> DataFrame:
+    return quality.fact_repeat_report(read_table(spark, path, "fact_order_line"))
+
+
+def late_line_report(spark: SparkSession, path: str) -> DataFrame:
+    return quality.late_line_report(read_table(spark, path, "fact_order_line"))
+
+
+def financials_audit(spark: SparkSession, path: str) -> DataFrame:
+    return quality.financials_audit(load_star(spark, path).fact)
+
+
+def price_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    star = load_star(spark, path)
+    return warehouse.price_lines(star.fact, star.price_rules)
+
+
+def price_rule_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse.price_rule_conflicts(read_table(spark, path, "price_rules"))
+
+
+def customer_surrogate_keys(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse.customer_surrogate_keys(read_table(spark, path, "dim_customer"))
+
+
+def conform_customer_dimension(spark: SparkSession, path: str) -> DataFrame:
+    return warehouse.conform_customer_dimension(read_table(spark, path, "dim_customer"))
+
+
+def repeat_rate_by_quarter(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.repeat_rate_by_quarter(load_star(spark, path))
+
+
+def new_vs_returning_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.new_vs_returning_revenue(load_star(spark, path))
+
+
+def customer_segment_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.customer_segment_revenue(load_star(spark, path))
+
+
+def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.cohort_retention(load_star(spark, path))
+
+
+def payment_shipping_mix(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.payment_shipping_mix(load_star(spark, path))
+
+
+def revenue_rollup(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.revenue_rollup(load_star(spark, path))
+
+
+def monthly_category_growth(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.monthly_category_growth(load_star(spark, path))
+
+
+def customer_360(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.customer_360(load_star(spark, path))
+
+
+def product_360(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.product_360(load_star(spark, path))
+
+
+def approx_daily_distinct_customers(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_daily_distinct_customers(load_star(spark, path).fact)
+
+
+def approx_monthly_active_customers(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_monthly_active_customers(load_star(spark, path).fact)
+
+
+def approx_basket_value_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_basket_value_quantiles(load_star(spark, path).fact)
+
+
+def approx_spending_tier_bounds(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_spending_tier_bounds(load_star(spark, path).fact)
+
+
+def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_top_products(load_star(spark, path).fact)
+
+
+def product_affinity_components(spark: SparkSession, path: str) -> DataFrame:
+    return graph.product_affinity_components(load_star(spark, path).fact)
+
+
+def kpi_mart_publish(spark: SparkSession, path: str) -> DataFrame:
+    """Publish the five marts into a fresh folder under the shared checkpoint folder."""
+    folder = new_run_folder(spark, "kpi_marts")
+    return marts.publish_marts(load_star(spark, path), folder)
+
+
+def mart_readback(spark: SparkSession, path: str) -> DataFrame:
+    folder = new_run_folder(spark, "kpi_marts")
+    marts.publish_marts(load_star(spark, path), folder)
+    return marts.mart_readback(spark, folder)
+
+
+def mart_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    return marts.mart_reconciliation(load_star(spark, path))
+
+
+def _fresh_database(spark: SparkSession, job: str) -> str:
+    folder = new_run_folder(spark, job)
+    name = f"{job}_{folder.rsplit('/', 1)[-1][:12]}"
+    build.create_database(spark, name, folder)
+    return name
+
+
+def warehouse_build(spark: SparkSession, path: str) -> DataFrame:
+    """Build the typed warehouse into a fresh database located in the shared checkpoint folder."""
+    raw = load_star(spark, path, current=False)
+    return build.build_warehouse(raw, _fresh_database(spark, "warehouse"))
+
+
+def star_reset(spark: SparkSession, path: str) -> DataFrame:
+    """Build the warehouse, then empty its seven tables (fact first) and report the counts."""
+    raw = load_star(spark, path, current=False)
+    database = _fresh_database(spark, "warehouse")
+    build.build_warehouse(raw, database)
+    return build.reset_warehouse(spark, database, drop=False)
