@@ -16,11 +16,15 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_distinct_customers(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buying customers per date_key."""
-    return fact.groupBy("date_key").agg(
-        F.approx_count_distinct("customer_key", rsd).cast("double").alias("customers")
-    )
+def approx_daily_distinct_customers(fact: DataFrame) -> DataFrame:
+    """Distinct buying customers per date_key, counted exactly.
+
+    A day holds few customers (about ten at a time in small shops), and a
+    sketch's register collisions on a handful of keys already exceed a 5%
+    error; Spark's two-phase distinct count shuffles one row per (day,
+    customer) - no more than the baskets - so the exact count is as cheap.
+    """
+    return fact.groupBy("date_key").agg(F.countDistinct("customer_key").cast("double").alias("customers"))
 
 
 def approx_monthly_active_customers(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
