@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.operators import analytics, approx, graph, joins, kpis, leaderboards, quality, recommend, warehouse, windows
+from martforge.operators import models, analytics, approx, graph, joins, kpis, leaderboards, quality, recommend, warehouse, windows
 from martforge.plans import build, marts
 from martforge.sources.star import load_star, read_table
 from martforge.sources.workspace import new_run_folder
@@ -324,3 +324,30 @@ def star_reset(spark: SparkSession, path: str) -> DataFrame:
     database = _fresh_database(spark, "warehouse")
     build.build_warehouse(raw, database)
     return build.reset_warehouse(spark, database, drop=False)
+
+
+FORECAST_CUTOFF = "2024-07-01"
+
+
+def _cutoff():
+    import datetime as dt
+
+    return dt.date.fromisoformat(FORECAST_CUTOFF)
+
+
+def repeat_purchase_propensity(spark: SparkSession, path: str) -> DataFrame:
+    return models.repeat_purchase_propensity(load_star(spark, path).fact, _cutoff())
+
+
+def clv_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return models.clv_forecast(load_star(spark, path).fact, _cutoff())
+
+
+def customer_kmeans_segments(spark: SparkSession, path: str) -> DataFrame:
+    return models.customer_kmeans_segments(load_star(spark, path).fact)
+
+
+def demand_forecast_daily(spark: SparkSession, path: str) -> DataFrame:
+    star = load_star(spark, path)
+    daily = kpis.daily_revenue(star).select("full_date", F.col("daily_revenue").alias("revenue"))
+    return models.demand_forecast_daily(daily)
