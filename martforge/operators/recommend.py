@@ -232,8 +232,8 @@ def recommend_for_anchors(
     by the key tie-break, since adding non-negative terms never lowers a
     rounded score.  Only these candidates are scored exactly and ranked.
     """
-    spark = star.fact.sparkSession
-    metrics = product_metrics(star)
+    # One row per catalogue product, reused five times below: checkpointed once.
+    metrics = product_metrics(star).checkpoint()
     base = metrics.select(
         "product_key", "product_name", "item_cat", _base_score(recent_since, weights).alias("_base")
     )
@@ -253,23 +253,20 @@ def recommend_for_anchors(
     overall_keys = F.array(*[F.lit(r["product_key"]).cast("bigint") for r in overall]) if overall else F.array().cast("array<bigint>")
 
     anchors = base.select(F.col("product_key").alias("anchor_key"), F.col("item_cat").alias("_acat"))
-    pairs = co_purchase_counts(star.fact, metrics, chunk)
-    from_pairs = pairs.select("anchor_key", "product_key")
+    no_freq = F.lit(None).cast("bigint").alias("freq")
+    from_pairs = co_purchase_counts(star.fact, metrics, chunk).select("anchor_key", "product_key", "freq")
     from_cat = anchors.join(cat_top, anchors["_acat"] == cat_top["_cat"]).select(
-        "anchor_key", F.col("_cand").alias("product_key")
+        "anchor_key", F.col("_cand").alias("product_key"), no_freq
     )
-    from_overall = anchors.select("anchor_key", F.explode(overall_keys).alias("product_key"))
+    from_overall = anchors.select("anchor_key", F.explode(overall_keys).alias("product_key"), no_freq)
     candidates = (
         from_pairs.unionByName(from_cat)
         .unionByName(from_overall)
         .filter(F.col("anchor_key") != F.col("product_key"))
-        .distinct()
-    )
-    scored = (
-        candidates.join(pairs, ["anchor_key", "product_key"], "left")
-        .join(base, "product_key")
-        .join(anchors, "anchor_key")
+        .groupBy("anchor_key", "product_key")
+        .agg(F.max("freq").alias("freq"))
     )
+    scored = candidates.join(base, "product_key").join(anchors, "anchor_key")
     fits = (F.col("item_cat") == F.col("_acat")) & (F.col("_acat") != 0)
     score = _final(F.col("freq"), fits, F.col("_base"), weights)
     w = Window.partitionBy("anchor_key").orderBy(F.col("recommendation_score").desc(), F.col("product_key").asc())
