@@ -146,11 +146,13 @@ def demand_forecast_daily(daily: DataFrame, horizon_days: int = 92) -> DataFrame
     """Forecast daily revenue for ``horizon_days`` after the last day of ``daily`` (full_date, revenue).
 
     A linear model of the trend, weekday and month, fit on the calendar days
-    with sales; the forecast rows are generated from the last history date.
+    with a known revenue; the forecast rows are generated from the last history date.
     Output: full_date, forecast_revenue (never below 0).
     """
     spark = daily.sparkSession
-    hist = daily.filter(F.col("full_date").isNotNull()).select("full_date", F.col("revenue").cast("double").alias("label"))
+    hist = daily.filter(F.col("full_date").isNotNull() & F.col("revenue").isNotNull()).select(
+        "full_date", F.col("revenue").cast("double").alias("label")
+    )
     start = hist.agg(F.min("full_date")).scalar()
     last = hist.agg(F.max("full_date")).scalar()
 
