@@ -192,6 +192,8 @@ def co_purchase_counts(
     )
     if distinct_customers:
         counts = counts.withColumn("n", F.lit(1).cast("bigint"))
+    # Read three times below (degrees and both join sides): checkpointed once.
+    counts = counts.checkpoint()
     degree = counts.groupBy("customer_key").agg(F.count("*").alias("_d"))
     sized = counts.join(degree, "customer_key").withColumn("_slices", F.ceil(F.col("_d") / F.lit(chunk)).cast("int"))
     left = sized.select(
