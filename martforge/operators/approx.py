@@ -19,7 +19,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_daily_distinct_customers(fact: DataFrame) -> DataFrame:
     """Distinct buying customers per date_key, counted exactly.
 
-    A day holds few customers (about ten at a time in small shops), and a
+    A day often holds only about ten customers, and a
     sketch's register collisions on a handful of keys already exceed a 5%
     error; Spark's two-phase distinct count shuffles one row per (day,
     customer) - no more than the baskets - so the exact count is as cheap.

@@ -10,6 +10,7 @@ checkpointed to the session's checkpoint folder to cut the lineage.
 
 from __future__ import annotations
 
+from martforge.sources.workspace import reliable_checkpoint
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +29,14 @@ def affinity_edges(fact: DataFrame, min_customers: int = 3, chunk: int = 512) ->
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``component_id`` = smallest node key reachable from each node (``node`` column in, ``src``/``dst`` edges)."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
+    both = reliable_checkpoint(both)
+    labels = reliable_checkpoint(nodes.select(F.col("node"), F.col("node").alias("label")))
     for _ in range(max_rounds):
         offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
         best = offers.groupBy("node").agg(F.min("label").alias("_offer"))
-        updated = labels.join(best, "node", "left").select(
+        updated = reliable_checkpoint(labels.join(best, "node", "left").select(
             "node", F.least("label", F.coalesce("_offer", "label")).alias("label"), (F.col("_offer") < F.col("label")).alias("_changed")
-        ).checkpoint()
+        ))
         changed = updated.filter("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -20,6 +20,7 @@ import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
+from martforge.sources.workspace import reliable_checkpoint
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -193,7 +194,7 @@ def co_purchase_counts(
     if distinct_customers:
         counts = counts.withColumn("n", F.lit(1).cast("bigint"))
     # Read three times below (degrees and both join sides): checkpointed once.
-    counts = counts.checkpoint()
+    counts = reliable_checkpoint(counts)
     degree = counts.groupBy("customer_key").agg(F.count("*").alias("_d"))
     sized = counts.join(degree, "customer_key").withColumn("_slices", F.ceil(F.col("_d") / F.lit(chunk)).cast("int"))
     left = sized.select(
@@ -235,7 +236,7 @@ def recommend_for_anchors(
     rounded score.  Only these candidates are scored exactly and ranked.
     """
     # One row per catalogue product, reused five times below: checkpointed once.
-    metrics = product_metrics(star).checkpoint()
+    metrics = reliable_checkpoint(product_metrics(star))
     base = metrics.select(
         "product_key", "product_name", "item_cat", _base_score(recent_since, weights).alias("_base")
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 
+from martforge.sources.workspace import reliable_checkpoint
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,19 +55,18 @@ class DailyRevenueMart:
         """Apply rows loaded since the mark (up to ``up_to``); returns False when there was nothing new."""
         mark = self.high_water_mark()
         after = mark.agg(F.max("loaded_at")).scalar() if mark is not None else None
-        new = feed_between(feed, after, up_to).checkpoint()
+        new = reliable_checkpoint(feed_between(feed, after, up_to))
         if new.limit(1).count() == 0:
             return False
-        new_mark = new.agg(F.max("loaded_at").alias("loaded_at")).checkpoint()
+        new_mark = reliable_checkpoint(new.agg(F.max("loaded_at").alias("loaded_at")))
         cal = calendar.select("date_key", "full_date")
         replaced = self.lines.read().join(new.select("order_line_key").distinct(), "order_line_key", "left_semi")
         touched_keys = new.select("date_key").unionByName(replaced.select("date_key")).distinct()
-        touched = (
+        touched = reliable_checkpoint(
             touched_keys.join(cal, "date_key", "left")
             .select(F.coalesce(F.col("date_key"), F.lit(NO_CALENDAR)).alias("_probe"), "full_date")
             .select(F.when(F.col("full_date").isNull(), F.lit(NO_CALENDAR)).otherwise(F.col("_probe")).alias("day_key"))
             .distinct()
-            .checkpoint()
         )
         self.lines.merge(new)
         current = self.lines.read().select("date_key", "net_amount").join(cal, "date_key", "left")

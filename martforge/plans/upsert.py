@@ -16,6 +16,7 @@ so a batch rewrites few partitions.
 
 from __future__ import annotations
 
+from martforge.sources.workspace import reliable_checkpoint
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ class FactTable:
             # Semi join on the partition column: dynamic partition pruning reads only touched ranges.
             old = stored.join(touched, PARTITION, "left_semi").select(*self.columns, PARTITION)
             arriving = arriving.unionByName(old)
-        merged = current_lines(arriving).checkpoint()
+        merged = reliable_checkpoint(current_lines(arriving))
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 
+from martforge.sources.workspace import reliable_checkpoint
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ class LineVersionStore:
         arriving = current_lines(batch.select(*self.fact_columns)).withColumn(
             "key_range", F.floor(F.col("order_line_key") / self.range_size)
         )
-        arriving = arriving.checkpoint()
+        arriving = reliable_checkpoint(arriving)
         if arriving.limit(1).count() == 0:
             return
         n = F.lit(batch_id).cast("bigint")
@@ -68,14 +69,14 @@ class LineVersionStore:
             base_exists = F.lit(False)
         base_exists = F.coalesce(base_exists, F.lit(False))
         wins = ~base_exists | (F.col("n.loaded_at") > base["loaded_at"])
-        decided = joined.select(
+        decided = reliable_checkpoint(joined.select(
             "order_line_key",
             "key_range",
             *[F.col(f"n.{c}").alias(c) for c in self.fact_columns if c != "order_line_key"],
             *[base[m].alias(f"prev_{m}") for m in MEASURES],
             base_exists.alias("prev_exists"),
             wins.alias("_wins"),
-        ).filter("_wins").drop("_wins").checkpoint()
+        ).filter("_wins").drop("_wins"))
 
         new_part = decided.select(F.lit(1).alias("sign"), *[F.col(m) for m in MEASURES])
         old_part = decided.filter("prev_exists").select(
@@ -97,7 +98,7 @@ class LineVersionStore:
                 .join(decided.select("order_line_key"), "order_line_key", "left_anti")
             )
             updated = updated.unionByName(keep.select(*updated.columns))
-        updated = updated.checkpoint()
+        updated = reliable_checkpoint(updated)
         (
             updated.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
