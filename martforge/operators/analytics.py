@@ -180,3 +180,21 @@ def product_360(star: Star) -> DataFrame:
         F.col("_margin_exact").cast("double").alias("avg_margin"),
         "last_sold_date",
     )
+
+
+def basket_size_distribution(fact: DataFrame) -> DataFrame:
+    """Baskets by their number of lines: basket_lines, baskets, units, revenue, share of baskets.
+
+    Bulk guest orders show up as the long tail of large baskets.  Lines are
+    summed per basket (map-side), then baskets per size.
+    """
+    baskets = fact.groupBy("customer_key", "date_key").agg(
+        F.count("*").alias("basket_lines"), F.sum("quantity").alias("_units"), F.sum("net_amount").alias("_rev")
+    )
+    sizes = baskets.groupBy("basket_lines").agg(
+        F.count("*").alias("baskets"),
+        F.sum("_units").cast("bigint").alias("units"),
+        F.sum("_rev").cast(SUM_TYPE).alias("revenue"),
+    )
+    total = baskets.agg(F.count("*")).scalar()
+    return sizes.select("basket_lines", "baskets", "units", "revenue", pct_of_count("baskets", total).alias("basket_share_pct"))

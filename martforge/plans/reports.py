@@ -351,3 +351,7 @@ def demand_forecast_daily(spark: SparkSession, path: str) -> DataFrame:
     star = load_star(spark, path)
     daily = kpis.daily_revenue(star).select("full_date", F.col("daily_revenue").alias("revenue"))
     return models.demand_forecast_daily(daily)
+
+
+def basket_size_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.basket_size_distribution(load_star(spark, path).fact)
