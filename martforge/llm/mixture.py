@@ -92,3 +92,18 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...], total_share: fl
     """
     sizes = reliable_checkpoint(docs.select("doc_id", "source", word_count("text").alias("size")))
     return mix_sources(sizes, source_targets(sizes, cyclic_weights(sizes, weights), total_share, max_epochs), seed)
+
+
+def take_mixture(docs: DataFrame, weights: tuple[float, ...], total_share: float, max_epochs: float, seed: int = 0) -> DataFrame:
+    """The documents that the mix reads, with all their columns, the words ``taken`` and the ``repetitions`` those are.
+
+    A document comes once however often it is read: a reader takes its text
+    ``repetitions`` times, the fraction from the start. Documents of which
+    nothing is taken go. Of rows that share a ``doc_id``, each takes what the
+    largest takes. Columns of ``docs`` named like the new ones are replaced.
+    """
+    mixed = mixed_documents(docs, weights, total_share, max_epochs, seed).where("taken > 0")
+    taken = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max("taken").alias("_taken"), F.max(F.col("taken") / F.col("size")).alias("_repetitions"))
+    joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
+    kept = [docs[name] for name in docs.columns if name not in ("taken", "repetitions")]
+    return joined.select(*kept, F.col("_taken").alias("taken"), F.col("_repetitions").alias("repetitions"))

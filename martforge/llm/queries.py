@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.llm.context_tree import score_documents
 from martforge.llm.decontamination import find_contamination
+from martforge.llm.html_wrapper import main_texts
 from martforge.llm.licences import known_licences, licence_matches
 from martforge.llm.mixture import mixed_documents
 from martforge.llm.quality_classifier import QualityModel, fit_quality, quality_scores
@@ -17,6 +19,10 @@ from martforge.llm.token_lengths import encoded_lengths, length_histogram
 
 #: Weights of the sources in turn, the mix's share of all words, and how often a source may be read.
 MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS = (3, 1, 2), 1.5, 2.0
+#: One in so many labelled documents is held out from learning, and the least score of a good document.
+HELD_OUT, GOOD_SCORE = 5, 0.3
+#: One in so many documents is held out from the language model.
+LANGUAGE_HELD_OUT = 7
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,10 +50,6 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixed_documents(table(spark, folder, "documents"), MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS)
 
 
-#: One in so many labelled documents is held out from learning, and the least score of a good document.
-HELD_OUT, GOOD_SCORE = 5, 0.3
-
-
 def _id_remainder(divisor: int) -> Column:
     """CRC-32 of the document's id, written as text, modulo ``divisor``."""
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(divisor))
@@ -75,3 +77,16 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate documents: the class of each document and its number of links."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document's text is to a model of the others, and by its word counts alone."""
+    docs = table(spark, folder, "documents")
+    held_out = _id_remainder(LANGUAGE_HELD_OUT) == 2
+    scores = score_documents(docs, ~held_out)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *scores.columns[1:])
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_texts(table(spark, folder, "pages"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.components import connected_components
-from martforge.llm.text import mix, split_words, text_slices, windows, word_hashes
+from martforge.llm.text import WORD, mix, split_words, text_slices, windows, word_hashes
 from martforge.sources.workspace import reliable_checkpoint
 
 SHINGLE_WORDS = 5
@@ -192,7 +192,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "text_a", "text_b", F.coalesce("component_id", "doc_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     with_words = prints.join(named, ["text_a", "text_b"]).select("doc_id", "class_id", "n_links")
-    wordless = docs.where(f"doc_id is null or text is null or not text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
+    wordless = docs.where(F.isnull("doc_id") | ~F.coalesce(F.col("text").rlike(WORD), F.lit(False)))
     return with_words.unionByName(wordless.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links")))
 
 
