@@ -10,7 +10,7 @@ from martforge.llm.text import WORD
 from martforge.sources.workspace import reliable_checkpoint
 
 #: Rows of one source that one sort handles; a larger source is cut into more parts.
-PART_ROWS = 1 << 16
+PART_ROWS = 1 << 12
 
 
 def word_count(text: str | Column) -> Column:
