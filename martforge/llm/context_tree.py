@@ -52,6 +52,17 @@ def byte_runs(data: np.ndarray) -> np.ndarray:
     return runs
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones, and so on, which compresses better."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def unpacked(value: pa.BinaryScalar, kind: type) -> np.ndarray:
+    """The numbers that :func:`packed` took."""
+    planes = np.frombuffer(value.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def tree_part(runs: np.ndarray) -> np.ndarray:
     return (mix(runs >> U(8 * (DEPTH - 1))) % U(TREE_PARTS)).astype(np.int64)
 
@@ -159,7 +170,7 @@ def _asked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (*_distinct_runs(chunk.runs(), training[chunk.text_of_byte]), tree_part, 1),
         ):
             for part, at in _dealt(keys, part_of(keys)):
-                rows.append((number, sign * (part + 1), keys[at].tobytes(), counts[at].astype(np.uint32).tobytes()))
+                rows.append((number, sign * (part + 1), packed(keys[at]), packed(counts[at].astype(np.uint32))))
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["chunk", "part", "keys", "counts"])
 
 
@@ -174,7 +185,7 @@ def _sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def row() -> pa.RecordBatch:
         settle()
-        columns = [[part], [keys.tobytes()], [counts.tobytes()], [int(counts.sum())], [int((counts > 0).sum())]]
+        columns = [[part], [packed(keys)], [packed(counts)], [int(counts.sum())], [int((counts > 0).sum())]]
         return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["part", "keys", "counts", "total", "kinds"])
 
     for batch in batches:
@@ -183,7 +194,7 @@ def _sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if part is not None:
                     yield row()
                 part, keys, counts = of, np.zeros(0, U), np.zeros(0, np.int64)
-            waiting.append((np.frombuffer(some.as_buffer(), U), np.frombuffer(n.as_buffer(), np.uint32).astype(np.int64)))
+            waiting.append((unpacked(some, U), unpacked(n, np.uint32).astype(np.int64)))
             size += len(waiting[-1][0])
             if size > max(len(keys), 1 << 20):
                 settle()
@@ -255,7 +266,7 @@ def build_levels(runs: np.ndarray, counts: np.ndarray) -> dict[int, Level]:
 def _parts_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
         for part, keys, counts in zip(batch.column("part").to_pylist(), batch.column("keys"), batch.column("counts")):
-            yield part, np.frombuffer(keys.as_buffer(), U), np.frombuffer(counts.as_buffer(), np.int64)
+            yield part, unpacked(keys, U), unpacked(counts, np.int64)
 
 
 def _tops(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -307,11 +318,11 @@ def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for chunk, part, asked, held in zip(*(batch.column(name) for name in ("chunk", "part", "keys", "values"))):
-            some = np.frombuffer(asked.as_buffer(), U)
+            some = unpacked(asked, U)
             if not chunk.is_valid:
-                keys, values = some, np.frombuffer(held.as_buffer(), np.float32)
+                keys, values = some, unpacked(held, np.float32)
             else:
-                rows.append((chunk.as_py(), part.as_py(), values[np.searchsorted(keys, some)].tobytes()))
+                rows.append((chunk.as_py(), part.as_py(), packed(values[np.searchsorted(keys, some)])))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["chunk", "part", "values"])
 
@@ -372,7 +383,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
                 known = counts > 0
                 empty = {depth: Level(*np.zeros((3, 0))) for depth in range(2, DEPTH + 1)}
                 values = log10_probabilities(keys, (build_levels(keys[known], counts[known]) if known.any() else empty) | top.value)
-            row = [[None], [part], [keys.tobytes()], [values.astype(np.float32).tobytes()]]
+            row = [[None], [part], [packed(keys)], [packed(values.astype(np.float32))]]
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(row, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["chunk", "part", "keys", "values"])
 
     tables = parts.mapInArrow(valued, "chunk long, part long, keys binary, values binary")
@@ -383,7 +394,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for (_, ids, chunk, _), given in zip(_open_chunks([batch]), batch.column("answers")):
-                values = {x["part"].as_py(): np.frombuffer(x["values"].as_buffer(), np.float32) for x in given.values}
+                values = {x["part"].as_py(): unpacked(x["values"], np.float32) for x in given.values}
 
                 def lookup(keys: np.ndarray, part_of, sign: int) -> np.ndarray:
                     distinct = np.sort(keys)

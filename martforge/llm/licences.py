@@ -47,7 +47,7 @@ def normal_lines(text: str | Column) -> Column:
     written = F.regexp_replace(lowered, r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?! holder| owner)|\(c\)|©)[^\n]*", "")
     plain = F.regexp_replace(written, r"[^\p{L}\p{N}\n]+", " ")
     spelled = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS, plain)
-    return F.filter(F.transform(F.split(spelled, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(spelled, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def digest(lines: Column) -> Column:

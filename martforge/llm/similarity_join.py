@@ -7,6 +7,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,7 +98,9 @@ def compare_block(block: pa.Table) -> pa.Table:
     ``links`` counts linked documents, copies included; ``low`` is the
     smallest id that the links of this block connect the text to.
     """
-    block = block.sort_by("doc_id").combine_chunks()
+    block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+    ids = block.column("doc_id").combine_chunks()
+    block = block.filter(pa.concat_arrays([pa.array([True]), pc.not_equal(ids[1:], ids[:-1])])).combine_chunks()
     text = block.column("text").combine_chunks()
     found, at, _, _ = shingles(text)
     n = block.num_rows
@@ -160,8 +163,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     task of its own that returns a row for each text, never one for each pair.
 
     Null and empty texts are linked to nothing and are a class of their own.
-    Rows that repeat a ``doc_id`` count as copies if their texts are equal. A
-    null ``doc_id`` has no class and no links. An empty table gives no rows.
+    Rows that repeat a ``doc_id`` count as copies if their texts are equal;
+    else the first of the texts in order stands for all. A null ``doc_id`` has
+    no class and no links. An empty table gives no rows.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.where("doc_id is not null").select("doc_id", "text")
