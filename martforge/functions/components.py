@@ -17,20 +17,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The loop ends when a round changes nothing. A node that many edges name is
     only ever summed up or joined, never gathered in one place.
     """
-    ends = edges.where("src is not null and dst is not null")
-    links = reliable_checkpoint(ends.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low")).distinct())
+    ends = reliable_checkpoint(edges.where("src is not null and dst is not null").select("src", "dst").distinct())
+    nodes = ends.select(F.col("src").alias("node")).union(ends.select("dst")).distinct()
+    links = ends.where("src != dst").select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low")).distinct()
     before = None
     while True:
-        both = links.where("node != low")
-        both = both.unionByName(both.select(F.col("low").alias("node"), F.col("node").alias("low")))
+        both = links.unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
         nearest = both.groupBy("node").agg(F.least("node", F.min("low")).alias("root"))
         large = both.join(nearest, "node").where("low > node").select(F.col("low").alias("node"), F.col("root").alias("low")).distinct()
         nearest = large.groupBy("node").agg(F.min("low").alias("root"))
         small = large.join(nearest, "node").where("low != root").select(F.col("low").alias("node"), F.col("root").alias("low"))
-        loops = links.where("node = low")
-        links = reliable_checkpoint(small.unionByName(nearest.select("node", F.col("root").alias("low"))).unionByName(loops).distinct())
+        links = reliable_checkpoint(small.unionByName(nearest.select("node", F.col("root").alias("low"))).distinct())
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first()
         if state == before:
             break
         before = state
-    return links.select("node", F.col("low").alias("component_id")).unionByName(links.select(F.col("low").alias("node"), F.col("low").alias("component_id"))).distinct()
+    return nodes.join(links, "node", "left").select("node", F.coalesce("low", "node").alias("component_id"))
