@@ -64,21 +64,24 @@ def class_counts(labelled: DataFrame) -> np.ndarray:
     return counts
 
 
-def dual_coordinate_descent(rows: list[np.ndarray], values: list[np.ndarray], signs: np.ndarray, cost: float, rounds: int, seed: int) -> np.ndarray:
-    """Weights of a linear hinge-loss model; each round improves every dual variable once, in seeded order.
+def dual_coordinate_descent(texts: list[np.ndarray], ratios: np.ndarray, signs: np.ndarray, cost: float, rounds: int, seed: int) -> np.ndarray:
+    """Weights of a linear hinge-loss model over the slots of ``texts``, scaled by ``ratios`` and to unit length.
 
-    The last weight is the bias.
+    Each round improves every dual variable once, in seeded order. The last
+    weight is the bias.
     """
-    weights, alphas = np.zeros(SLOTS + 1), np.zeros(len(rows))
-    norms = np.array([v @ v for v in values])
+    weights, alphas = np.zeros(SLOTS + 1), np.zeros(len(texts))
+    lengths = [max(np.sqrt(ratios[slots] @ ratios[slots]), 1e-9) for slots in texts]
     order = np.random.default_rng(seed)
     for _ in range(rounds):
-        for i in order.permutation(len(rows)):
-            slope = signs[i] * (weights[rows[i]] @ values[i]) - 1
-            alpha = min(max(alphas[i] - slope / norms[i], 0.0), cost)
-            if alpha != alphas[i]:
-                weights[rows[i]] += (alpha - alphas[i]) * signs[i] * values[i]
-                alphas[i] = alpha
+        for i in order.permutation(len(texts)):
+            slots, values = texts[i], ratios[texts[i]] / lengths[i]
+            slope = signs[i] * (weights[slots] @ values + weights[SLOTS]) - 1
+            change = min(max(alphas[i] - slope / (values @ values + 1), 0.0), cost) - alphas[i]
+            if change:
+                alphas[i] += change
+                weights[slots] += change * signs[i] * values
+                weights[SLOTS] += change * signs[i]
     return weights
 
 
@@ -139,16 +142,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, co
     kind = docs.schema["doc_id"].dataType.simpleString()
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(indicators, f"doc_id {kind}, label int, slots binary")
     sample = sample.toArrow().sort_by("doc_id")
-    slots = [np.frombuffer(x.as_py(), np.uint16).astype(np.int64) for x in sample.column("slots")]
+    slots = [np.frombuffer(x.as_buffer(), np.uint16) for chunk in sample.column("slots").chunks for x in chunk]
     is_good = sample.column("label").to_numpy()
-    rows, values = [], []
-    for row in slots:
-        scaled = ratios[row]
-        rows.append(np.append(row, SLOTS))
-        values.append(np.append(scaled / max(np.sqrt(scaled @ scaled), 1e-9), 1.0))
-    held = np.arange(len(rows)) % 5 == 0
-    fitted = np.flatnonzero(~held) if 0 < is_good[~held].mean() < 1 else np.arange(len(rows))
-    weights = dual_coordinate_descent([rows[i] for i in fitted], [values[i] for i in fitted], np.where(is_good[fitted] == 1, 1.0, -1.0), cost, rounds, seed)
+    held = np.arange(len(slots)) % 5 == 0
+    fitted = np.flatnonzero(~held) if 0 < is_good[~held].mean() < 1 else np.arange(len(slots))
+    weights = dual_coordinate_descent([slots[i] for i in fitted], ratios, np.where(is_good[fitted] == 1, 1.0, -1.0), cost, rounds, seed)
     model = QualityModel(ratios, weights, 1.0, 0.0)
     margins = np.array([model.margin(row) for row in slots])
     return QualityModel(ratios, weights, *_logistic_curve(margins[held], is_good[held]))
