@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 
 def key_to_date(c: str | Column) -> Column:
-    """The calendar date a ``yyyymmdd`` key names, NULL when it is not a real date."""
+    """The calendar date a ``yyyymmdd`` key of eight digits names, NULL when it is not a real date."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_to_date(F.lpad(c.cast("string"), 8, "0"), "yyyyMMdd")
+    return F.when(c.between(10000101, 99991231), F.try_to_date(c.cast("string"), "yyyyMMdd"))
 
 
 def date_to_key(c: str | Column) -> Column:

@@ -27,11 +27,11 @@ def approx_daily_distinct_customers(fact: DataFrame) -> DataFrame:
     return fact.groupBy("date_key").agg(F.countDistinct("customer_key").cast("double").alias("customers"))
 
 
-def approx_monthly_active_customers(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_monthly_active_customers(fact: DataFrame, log_slots: int = 14) -> DataFrame:
     """Estimated distinct buying customers per yyyymm of date_key (valid date or not)."""
     ym = F.floor(F.col("date_key") / 100).cast("int")
     return fact.groupBy(ym.alias("year_month")).agg(
-        F.approx_count_distinct("customer_key", rsd).cast("double").alias("customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", log_slots)).cast("double").alias("customers")
     )
 
 

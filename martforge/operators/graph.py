@@ -1,19 +1,15 @@
-"""Connected components of the co-purchase graph, by iterated min-label propagation.
-
-Nodes are products; two products are linked when at least ``min_customers``
-distinct customers bought both.  Every node starts with its own key as
-label; each round a node takes the smallest label among itself and its
-neighbours, until no label changes.  The loop on the driver only counts
-changed labels; the labels themselves stay in Spark, and every round is
-checkpointed to the session's checkpoint folder to cut the lineage.
+"""Clusters of products in the co-purchase graph.
+
+Two products are linked when at least ``min_customers`` distinct customers
+bought both.
 """
 
 from __future__ import annotations
 
-from martforge.sources.workspace import reliable_checkpoint
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martforge.functions.components import connected_components
 from martforge.operators.recommend import co_purchase_counts
 
 
@@ -26,26 +22,10 @@ def affinity_edges(fact: DataFrame, min_customers: int = 3, chunk: int = 512) ->
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``component_id`` = smallest node key reachable from each node (``node`` column in, ``src``/``dst`` edges)."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = reliable_checkpoint(both)
-    labels = reliable_checkpoint(nodes.select(F.col("node"), F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        best = offers.groupBy("node").agg(F.min("label").alias("_offer"))
-        updated = reliable_checkpoint(labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("_offer", "label")).alias("label"), (F.col("_offer") < F.col("label")).alias("_changed")
-        ))
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels.select(F.col("node"), F.col("label").alias("component_id"))
-
-
 def product_affinity_components(fact: DataFrame, min_customers: int = 3) -> DataFrame:
-    """product_key, component_id for every product with current lines."""
-    nodes = fact.select(F.col("product_key").alias("node")).distinct()
-    comps = connected_components(nodes, affinity_edges(fact, min_customers))
-    return comps.select(F.col("node").alias("product_key"), "component_id")
+    """product_key, component_id (the smallest key of the cluster) for every product with current lines."""
+    linked = connected_components(affinity_edges(fact, min_customers))
+    products = fact.select("product_key").distinct()
+    return products.join(linked, products["product_key"] == linked["node"], "left").select(
+        "product_key", F.coalesce("component_id", "product_key").alias("component_id")
+    )

@@ -138,7 +138,7 @@ def _by_category(fact: DataFrame, category: DataFrame, how: str) -> DataFrame:
     )
     return sums.join(category.select("category_key", "category_name"), "category_key", how).groupBy(
         "category_name"
-    ).agg(F.sum("rev").alias("rev"), F.sum("prof").alias("prof"))
+    ).agg(F.sum("rev").cast(SUM_TYPE).alias("rev"), F.sum("prof").cast(SUM_TYPE).alias("prof"))
 
 
 def category_kpis(star: Star) -> DataFrame:

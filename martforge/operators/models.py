@@ -90,7 +90,7 @@ def repeat_purchase_propensity(fact: DataFrame, cutoff: dt.date, months: int = 6
         ]
     ).fit(train)
     scored = model.transform(customer_features(lines, cutoff))
-    return scored.select("customer_key", vector_to_array("probability")[1].alias("propensity"))
+    return scored.select("customer_key", F.round(vector_to_array("probability")[1], 9).alias("propensity"))
 
 
 def clv_forecast(fact: DataFrame, cutoff: dt.date, months: int = 6) -> DataFrame:
@@ -142,8 +142,8 @@ def customer_kmeans_segments(fact: DataFrame, k: int = 4) -> DataFrame:
     )
 
 
-def demand_forecast_daily(daily: DataFrame, horizon_days: int = 92) -> DataFrame:
-    """Forecast daily revenue for ``horizon_days`` after the last day of ``daily`` (full_date, revenue).
+def demand_forecast_daily(daily: DataFrame, months: int = 3) -> DataFrame:
+    """Forecast daily revenue for ``months`` months after the last day of ``daily`` (full_date, revenue).
 
     A linear model of the trend, weekday and month, fit on the calendar days
     with a known revenue; the forecast rows are generated from the last history date.
@@ -155,6 +155,7 @@ def demand_forecast_daily(daily: DataFrame, horizon_days: int = 92) -> DataFrame
     )
     start = hist.agg(F.min("full_date")).scalar()
     last = hist.agg(F.max("full_date")).scalar()
+    days = F.sequence(F.date_add(last, 1), F.add_months(last, months))
 
     def with_features(df: DataFrame) -> DataFrame:
         return df.select(
@@ -172,7 +173,7 @@ def demand_forecast_daily(daily: DataFrame, horizon_days: int = 92) -> DataFrame
         ]
     )
     model = pipeline.fit(with_features(hist))
-    future = spark.range(1, horizon_days + 1).select(F.date_add(last, F.col("id").cast("int")).alias("full_date"))
+    future = spark.range(1).select(F.explode(days).alias("full_date"))
     return model.transform(with_features(future)).select(
         "full_date", F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_revenue")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from martforge.functions.dates import key_to_date, utc_date
+from martforge.functions.dates import date_dimension, key_to_date, utc_date
 from martforge.schema import (
     DIMENSIONS,
     FOREIGN_KEYS,
@@ -227,3 +227,20 @@ def financials_audit(fact: DataFrame, cost_ratio: str = COST_RATIO) -> DataFrame
         .select("order_line_key", "_c.*")
         .filter(F.col("stored_amount") != F.col("expected_amount"))
     )
+
+
+def calendar_audit(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per day that the order lines span: the day's attributes, its lines, and how the calendar has it.
+
+    ``status`` is ``missing``, ``different`` or ``same``. Keys that are no
+    real dates do not widen the span.
+    """
+    lines = fact.groupBy("date_key").agg(F.count("*").alias("order_lines"))
+    first, last = lines.agg(F.min(key_to_date("date_key")), F.max(key_to_date("date_key"))).first()
+    days = date_dimension(fact.sparkSession, first or "2000-01-01", (last - first).days + 1 if first else 0)
+    stored = calendar.select("date_key", F.struct(*days.columns[1:]).alias("_stored"))
+    same = F.struct(*days.columns[1:]).eqNullSafe(F.col("_stored"))
+    status = F.when(F.isnull("_stored"), "missing").when(same, "same").otherwise("different")
+    return days.join(lines, "date_key", "left").join(stored, "date_key", "left").select(
+        *days.columns, F.coalesce("order_lines", F.lit(0)).alias("order_lines"), status.alias("status")
+    )

@@ -24,7 +24,6 @@ from martforge.sources.workspace import reliable_checkpoint
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.functions.sizing import broadcast_if_small
 from martforge.operators.joins import product_by_key
 from martforge.schema import Star
 
@@ -60,8 +59,7 @@ def cross_sell(fact: DataFrame, anchor: int, since_key: int | None = None) -> Da
     """freq and last_bought_together of every other product with the anchor, via shared customers.
 
     ``since_key`` (yyyymmdd) limits the *anchor* lines counted; the other
-    product's lines are not limited.  The buyer table is broadcast only
-    after its size is checked.
+    product's lines are not limited.
     """
     anchor_lines = fact.filter(F.col("product_key") == anchor)
     if since_key is not None:
@@ -69,7 +67,7 @@ def cross_sell(fact: DataFrame, anchor: int, since_key: int | None = None) -> Da
     buyers = anchor_lines.groupBy("customer_key").agg(F.count("*").alias("_n_anchor"))
     others = fact.filter(F.col("product_key") != anchor).select("customer_key", "product_key", "date_key")
     return (
-        others.join(broadcast_if_small(buyers), "customer_key")
+        others.join(buyers, "customer_key")
         .groupBy("product_key")
         .agg(
             F.sum("_n_anchor").cast("bigint").alias("freq"),

@@ -104,7 +104,7 @@ def purchase_sequence(fact: DataFrame) -> DataFrame:
 def category_margin_rank(star: Star) -> DataFrame:
     """Category names ranked by unrounded margin, highest first; NULL margins last, sharing a rank."""
     cats = kpis._by_category(star.fact, star.category, "inner")
-    ratio = F.try_divide(F.col("prof") * F.lit(100), F.when(F.col("rev") != 0, F.col("rev")))
+    ratio = F.try_divide("prof", F.when(F.col("rev") != 0, F.col("rev")))
     w = Window.orderBy(F.col("_ratio").desc_nulls_last())
     return cats.withColumn("_ratio", ratio).select(
         "category_name",
@@ -139,7 +139,7 @@ def revenue_moving_average(star: Star, rows: int = 3) -> DataFrame:
         "full_date",
         F.col("net_amount").cast(SUM_TYPE).alias("daily_revenue"),
         F.sum("net_amount").over(w_cum).cast(SUM_TYPE).alias("cumulative_revenue"),
-        F.avg("net_amount").over(w_avg).cast("double").alias("moving_avg_3day"),
+        F.try_divide(F.sum("net_amount").over(w_avg).cast("double"), F.count("net_amount").over(w_avg)).alias("moving_avg_3day"),
     )
 
 

@@ -8,13 +8,15 @@ columns are cast to their published types.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators import models, analytics, approx, graph, joins, kpis, leaderboards, quality, recommend, warehouse, windows
 from martforge.plans import build, marts
 from martforge.sources.star import load_star, read_table
-from martforge.sources.workspace import new_run_folder
+from martforge.sources.workspace import checkpoint_root, new_run_folder
 from martforge.schema import PRIMARY_KEYS
 
 # Parameters of the recommendation reports.
@@ -217,6 +219,16 @@ def price_order_lines(spark: SparkSession, path: str) -> DataFrame:
     return warehouse.price_lines(star.fact, star.price_rules)
 
 
+def line_financials(spark: SparkSession, path: str) -> DataFrame:
+    star = load_star(spark, path)
+    return warehouse.line_financials(star.fact, star.price_rules)
+
+
+def calendar_audit(spark: SparkSession, path: str) -> DataFrame:
+    star = load_star(spark, path)
+    return quality.calendar_audit(star.fact, star.date)
+
+
 def price_rule_conflicts(spark: SparkSession, path: str) -> DataFrame:
     return warehouse.price_rule_conflicts(read_table(spark, path, "price_rules"))
 
@@ -290,8 +302,8 @@ def product_affinity_components(spark: SparkSession, path: str) -> DataFrame:
 
 
 def kpi_mart_publish(spark: SparkSession, path: str) -> DataFrame:
-    """Publish the five marts into a fresh folder under the shared checkpoint folder."""
-    folder = new_run_folder(spark, "kpi_marts")
+    """Publish the five marts of the tables in ``path``. Each run overwrites those of the run before."""
+    folder = f"{checkpoint_root(spark)}/kpi_marts/{zlib.crc32(path.encode()):08x}"
     return marts.publish_marts(load_star(spark, path), folder)
 
 

@@ -41,13 +41,18 @@ def write_marts(marts: dict[str, DataFrame], folder: str) -> None:
 
 
 def read_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One published mart with its declared column types; missing files or bad values fail the job."""
-    return (
+    """One published mart with its declared column types; missing files or bad values fail the job.
+
+    Spark parses only columns that a query uses. The filter, true for every row, uses them all, so that a bad value
+    in any of them is noticed.
+    """
+    rows = (
         spark.read.schema(struct_type(MART_DDL[name]))
         .options(**CSV_OPTIONS)
         .option("mode", "FAILFAST")
         .csv(mart_path(folder, name))
     )
+    return rows.where(F.hash(*rows.columns) >= -(2**31))
 
 
 def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
