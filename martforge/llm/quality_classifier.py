@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.text import text_slices
+from martforge.llm.url_filter import bloom_filter, possible_hits
 
 #: Features are byte n-grams of these lengths, hashed into SLOTS slots. The first slot is kept for texts in which
 #: over a tenth of the words repeat the word before.
@@ -123,8 +124,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, co
     id, or with a label other than 0 and 1, are not learned from. With fewer
     than two classes the model gives every text the share of label 1.
     """
-    known = labels.where("label in (0, 1) and doc_id is not null").select("doc_id", F.col("label").cast("int").alias("label"))
-    counts = class_counts(docs.select("doc_id", "text").join(known, "doc_id"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    usable = labels.where("label in (0, 1) and doc_id is not null")
+    known = usable.select(F.col("doc_id").cast(kind).alias("doc_id"), F.col("label").cast("int").alias("label"))
+    # Most texts without a label stop at the filter; the others are shuffled to their labels, whose number has no bound.
+    keyed = docs.select("doc_id", "text", F.col("doc_id").alias("key"))
+    likely = possible_hits(keyed, bloom_filter(known.select(F.col("doc_id").alias("key"))))
+    counts = class_counts(likely.join(known.hint("merge"), "doc_id"))
     texts = counts[:, SLOTS]
     seen = counts[:, :SLOTS] + 1
     ratios = np.log(seen[1] / seen[1].sum()) - np.log(seen[0] / seen[0].sum())
@@ -139,7 +145,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, co
             packed = [slots.astype(np.uint16).tobytes() for slots in found]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(packed, pa.binary())], ["doc_id", "label", "slots"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(indicators, f"doc_id {kind}, label int, slots binary")
     sample = sample.toArrow().sort_by("doc_id")
     slots = [np.frombuffer(x.as_buffer(), np.uint16) for chunk in sample.column("slots").chunks for x in chunk]
