@@ -1,87 +1,45 @@
 """Incremental refresh of the daily revenue mart from newly loaded lines.
 
 Each run takes the feed rows loaded after the stored high-water mark (and up
-to an optional cutoff), merges them into the current-lines table, finds the
-dates they touch (the new versions' dates and the dates of the versions they
-replace), recomputes the mart rows of just those dates from the current
-lines, overwrites just those mart partitions, and finally stores the new
-high-water mark.  A run with no new rows changes nothing; a rerun after a
-stop repeats an idempotent merge and rewrites the same dates.
+to an optional cutoff) and updates the totals of just the dates they touch:
+those of the new versions and those of the versions they replace.  Lines,
+totals and the new mark are published together, so a run with no new rows
+changes nothing and a rerun after a stop gives the same mart.
 """
 
 from __future__ import annotations
 
-import os
-
-from martforge.sources.workspace import reliable_checkpoint
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.money import SUM_TYPE
-from martforge.plans.upsert import FactTable, feed_between
-
-NO_CALENDAR = -1  # mart partition of lines whose date_key has no calendar row
+from martforge.plans.upsert import feed_between
+from martforge.streaming.versions import LineVersionStore
 
 
 class DailyRevenueMart:
     """The daily revenue mart with its high-water mark, under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self.lines = FactTable(spark, os.path.join(folder, "current_lines"))
-        self.mart_path = os.path.join(folder, "daily_revenue")
-        self.mark_path = os.path.join(folder, "high_water_mark")
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
-
-    def high_water_mark(self) -> DataFrame | None:
-        """One-row frame with the latest loaded_at already applied (None before the first run)."""
-        if not self._exists(self.mark_path):
-            return None
-        return self.spark.read.parquet(self.mark_path)
-
-    def read(self) -> DataFrame:
-        """full_date, daily_revenue."""
-        if not self._exists(self.mart_path):
-            return self.spark.createDataFrame([], "full_date date, daily_revenue decimal(25,2)")
-        return self.spark.read.parquet(self.mart_path).select("full_date", "daily_revenue")
+        self.lines = LineVersionStore(spark, folder)
+
+    def read(self, calendar: DataFrame) -> DataFrame:
+        """full_date, daily_revenue; dates without a calendar row share one NULL date."""
+        revenue = F.when(F.col("priced_lines") > 0, F.col("revenue"))
+        return (
+            self.lines.dates()
+            .join(calendar.select("date_key", "full_date"), "date_key", "left")
+            .groupBy("full_date")
+            .agg(F.sum(revenue).cast(SUM_TYPE).alias("daily_revenue"))
+        )
 
-    def refresh(self, feed: DataFrame, calendar: DataFrame, up_to=None) -> bool:
+    def refresh(self, feed: DataFrame, up_to=None) -> bool:
         """Apply rows loaded since the mark (up to ``up_to``); returns False when there was nothing new."""
-        mark = self.high_water_mark()
-        after = mark.agg(F.max("loaded_at")).scalar() if mark is not None else None
-        new = reliable_checkpoint(feed_between(feed, after, up_to))
-        if new.limit(1).count() == 0:
+        mark = self.lines.store.mark()
+        after = None if mark is None else F.timestamp_micros(F.lit(mark))
+        new = feed_between(feed, after, up_to)
+        latest = new.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
+        if latest is None:
             return False
-        new_mark = reliable_checkpoint(new.agg(F.max("loaded_at").alias("loaded_at")))
-        cal = calendar.select("date_key", "full_date")
-        replaced = self.lines.read().join(new.select("order_line_key").distinct(), "order_line_key", "left_semi")
-        touched_keys = new.select("date_key").unionByName(replaced.select("date_key")).distinct()
-        touched = reliable_checkpoint(
-            touched_keys.join(cal, "date_key", "left")
-            .select(F.coalesce(F.col("date_key"), F.lit(NO_CALENDAR)).alias("_probe"), "full_date")
-            .select(F.when(F.col("full_date").isNull(), F.lit(NO_CALENDAR)).otherwise(F.col("_probe")).alias("day_key"))
-            .distinct()
-        )
-        self.lines.merge(new)
-        current = self.lines.read().select("date_key", "net_amount").join(cal, "date_key", "left")
-        day_key = F.when(F.col("full_date").isNull(), F.lit(NO_CALENDAR)).otherwise(F.col("date_key"))
-        rows = (
-            current.withColumn("day_key", day_key)
-            .join(touched, "day_key", "left_semi")
-            .groupBy("day_key", "full_date")
-            .agg(F.sum("net_amount").cast(SUM_TYPE).alias("daily_revenue"))
-        )
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day_key")
-            .parquet(self.mart_path)
-        )
-        new_mark.coalesce(1).write.mode("overwrite").parquet(self.mark_path)
+        self.lines.apply_batch(new.filter(F.col("loaded_at") <= F.timestamp_micros(F.lit(latest))), latest)
         return True

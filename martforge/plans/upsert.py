@@ -1,69 +1,69 @@
 """Keeping one current version per order line in a persistent fact table.
 
-The table is Parquet partitioned by ``key_range`` = order_line_key div
-``range_size``.  A merge touches only the key ranges present in the batch:
-it reads those partitions (partition pruning), keeps the latest version of
-every key among stored and arriving rows, checkpoints the result to cut
-its lineage from the files it replaces, and overwrites just those
-partitions (dynamic partition overwrite).
+The table is split into parts by ranges of ``order_line_key``.  A merge reads
+only the parts that the batch touches, keeps the latest version of every key
+among stored and arriving rows, and publishes the new parts at once, so a
+stop at any point loses no stored line.
 
 Keeping the latest ``loaded_at`` makes a merge idempotent and independent of
 batch order: re-applying a batch, or applying batches in any split or
 order, leaves the same table, and an older version never replaces a newer
-one.  Ranges of consecutive keys keep new lines in the newest partitions,
-so a batch rewrites few partitions.
+one.  Consecutive keys share a part, so a batch of new lines rewrites few.
 """
 
 from __future__ import annotations
 
-from martforge.sources.workspace import reliable_checkpoint
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.versions import current_lines
 from martforge.schema import RAW_DDL, struct_type
+from martforge.sources.snapshots import PART, SnapshotStore
 
-RANGE_SIZE = 100_000
-PARTITION = "key_range"
+RANGE_SIZE = 10_000_000
+MAX_PARTS = 4_096  # ranges beyond this number share parts
+LINES = "lines"
+
+
+def line_versions(rows: DataFrame) -> DataFrame:
+    """The columns of the fact table, in its order."""
+    return rows.select(*struct_type(RAW_DDL["fact_order_line"]).names)
+
+
+def line_part(range_size: int) -> Column:
+    """The part that holds an order line."""
+    return F.pmod(F.floor(F.col("order_line_key") / range_size), F.lit(MAX_PARTS)).cast("int")
+
+
+def parts_of(rows: DataFrame, part: Column) -> list[int]:
+    """The distinct parts that rows fall in; at most ``MAX_PARTS``."""
+    return [row[0] for row in rows.select(part.alias(PART)).distinct().collect()]
+
+
+def by_key_range(lines: DataFrame, range_size: int) -> DataFrame:
+    """Lines with their part, sorted into tasks so that each part gets few files."""
+    return lines.withColumn(PART, line_part(range_size)).repartitionByRange(PART, "order_line_key")
 
 
 class FactTable:
     """A persistent fact table keyed by ``order_line_key`` at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, range_size: int = RANGE_SIZE):
-        self.spark = spark
-        self.path = path
+        self.store = SnapshotStore(spark, path)
         self.range_size = range_size
-        self.columns = [f.name for f in struct_type(RAW_DDL["fact_order_line"]).fields]
-
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
 
-    def read(self) -> DataFrame:
+    def read(self, parts: list[int] | None = None) -> DataFrame:
         """The stored current lines (empty before the first merge)."""
-        if not self._exists():
-            return self.spark.createDataFrame([], struct_type(RAW_DDL["fact_order_line"]))
-        return self.spark.read.parquet(self.path).select(*self.columns)
+        return self.store.read(LINES, RAW_DDL["fact_order_line"], parts)
 
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch of line versions."""
-        arriving = batch.select(*self.columns).withColumn(PARTITION, F.floor(F.col("order_line_key") / self.range_size))
-        if self._exists():
-            stored = self.spark.read.parquet(self.path)
-            touched = arriving.select(PARTITION).distinct()
-            # Semi join on the partition column: dynamic partition pruning reads only touched ranges.
-            old = stored.join(touched, PARTITION, "left_semi").select(*self.columns, PARTITION)
-            arriving = arriving.unionByName(old)
-        merged = reliable_checkpoint(current_lines(arriving))
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(self.path)
-        )
+        arriving = line_versions(batch)
+        touched = parts_of(arriving, line_part(self.range_size))
+        if touched:
+            merged = current_lines(arriving.unionByName(self.read(touched)))
+            folder = self.store.write_parts(by_key_range(merged, self.range_size))
+            self.store.publish({LINES: (folder, touched)})
 
 
 def feed_between(feed: DataFrame, after, up_to) -> DataFrame:

@@ -5,8 +5,9 @@
 * ``streaming_overall_kpis`` - the headline KPI row;
 * ``hourly_load_monitor`` - rows, distinct lines and late rows per arrival hour.
 
-The first three share ``LineVersionStore``; results are read from its
-tables, so they reflect every batch committed so far.
+The fact table takes each micro-batch as a merge, which may be repeated.  The
+next two read the running totals of ``LineVersionStore``, which hold every
+batch committed so far.
 """
 
 from __future__ import annotations
@@ -18,52 +19,24 @@ from pyspark.sql import functions as F
 
 from martforge.functions.dates import key_to_date, utc_date
 from martforge.functions.money import PCT_TYPE, SUM_TYPE, mean2, pct, pct_of_count
+from martforge.plans.upsert import FactTable
 from martforge.streaming.versions import LineVersionStore
 
 LATE_AFTER_DAYS = 2
 
 
-def _signed(c: str):
-    return F.col("sign") * F.coalesce(F.col(c), F.lit(0))
-
-
-def _nonnull(c: str):
-    return F.col("sign") * F.when(F.col(c).isNotNull(), 1).otherwise(0)
-
-
 def daily_revenue_result(store: LineVersionStore) -> DataFrame:
-    """date_key, lines, daily_revenue (NULL when all amounts are NULL), from the change log."""
-    ch = store.changes()
-    per_date = ch.groupBy("date_key").agg(
-        F.sum("sign").alias("lines"),
-        F.sum(_nonnull("net_amount")).alias("_nn"),
-        F.sum(_signed("net_amount")).alias("_rev"),
-    )
-    return per_date.filter(F.col("lines") > 0).select(
-        "date_key",
-        F.col("lines").cast("bigint"),
-        F.when(F.col("_nn") > 0, F.col("_rev")).cast(SUM_TYPE).alias("daily_revenue"),
-    )
+    """date_key, lines, daily_revenue (NULL when all amounts are NULL), from the running totals."""
+    revenue = F.when(F.col("priced_lines") > 0, F.col("revenue"))
+    return store.dates().select("date_key", "lines", revenue.alias("daily_revenue"))
 
 
 def overall_kpis_result(store: LineVersionStore) -> DataFrame:
-    """The headline KPI row from the change log: baskets, then customers, then totals."""
-    ch = store.changes()
-    baskets = (
-        ch.groupBy("customer_key", "date_key")
-        .agg(
-            F.sum("sign").alias("_lines"),
-            F.sum(_nonnull("net_amount")).alias("_nn"),
-            F.sum(_signed("net_amount")).alias("_rev"),
-            F.sum(_nonnull("profit_amount")).alias("_pn"),
-            F.sum(_signed("profit_amount")).alias("_prof"),
-        )
-        .filter(F.col("_lines") > 0)
-        .select(
-            "customer_key",
-            F.when(F.col("_nn") > 0, F.col("_rev")).alias("rev"),
-            F.when(F.col("_pn") > 0, F.col("_prof")).alias("prof"),
-        )
+    """The headline KPI row from the running basket totals: customers, then totals."""
+    baskets = store.baskets().select(
+        "customer_key",
+        F.when(F.col("priced_lines") > 0, F.col("revenue")).alias("rev"),
+        F.when(F.col("profit_lines") > 0, F.col("profit")).alias("prof"),
     )
     customers = baskets.groupBy("customer_key").agg(
         F.count("*").alias("days"), F.sum("rev").alias("rev"), F.sum("prof").alias("prof"), F.count("rev").alias("n")
@@ -84,6 +57,16 @@ def overall_kpis_result(store: LineVersionStore) -> DataFrame:
     )
 
 
+def start_fact_stream(table: FactTable, feed: DataFrame, checkpoint: str):
+    """Merge every micro-batch of ``feed`` into the fact table."""
+    return (
+        feed.writeStream.foreachBatch(lambda batch, _: table.merge(batch))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def start_version_stream(spark: SparkSession, feed: DataFrame, folder: str, checkpoint: str) -> tuple[LineVersionStore, object]:
     store = LineVersionStore(spark, os.path.join(folder, "versions"))
     return store, store.start(feed, checkpoint)

@@ -1,123 +1,123 @@
-"""Exactly-once tracking of order-line versions from a stream.
-
-``LineVersionStore`` is applied to every micro-batch through
-``foreachBatch``.  It keeps, per order line, the current version (all fact
-columns) in a Parquet table partitioned by key range, and writes the
-batch's *changes* - the measures of replaced versions with sign -1 and of
-new versions with sign +1 - to a change log partitioned by batch id.
-Aggregates over the change log (per date, per basket) equal aggregates over
-the current lines, whatever the arrival order or batch sizes.
-
-Replays are safe.  Structured Streaming may re-run the last batch after a
-failure.  Each stored row remembers the batch that wrote it and the version
-it replaced, so a re-run of batch N compares the arriving rows with the
-version *before* N and produces the same changes; both writes overwrite
-only the partitions of batch N and of the key ranges it touches.  A copy or
-an older version than the stored one changes nothing.
+"""Current order lines with running totals per date and per basket.
+
+``LineVersionStore`` applies batches of line versions.  For every line whose
+version changes it takes the old version's measures off its date and basket
+and adds the new one's, so only the totals that a batch touches are worked
+out again.  Lines, totals and the batch's mark are published together: after
+a stop the batch is applied again from the same start, and a batch that was
+already applied changes nothing.
 """
 
 from __future__ import annotations
 
-import os
-
-from martforge.sources.workspace import reliable_checkpoint
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.versions import current_lines
-from martforge.schema import RAW_DDL, struct_type
+from martforge.plans.upsert import LINES, MAX_PARTS, RANGE_SIZE, by_key_range, line_part, line_versions, parts_of
+from martforge.schema import RAW_DDL
+from martforge.sources.snapshots import PART, SnapshotStore
+from martforge.sources.workspace import reliable_checkpoint
+
+MEASURES = ("date_key", "customer_key", "net_amount", "profit_amount")
+TOTALS = {
+    "lines": "bigint",
+    "priced_lines": "bigint",
+    "revenue": "decimal(25,2)",
+    "profit_lines": "bigint",
+    "profit": "decimal(25,2)",
+}
+TOTALS_DDL = ", ".join(f"{name} {kind}" for name, kind in TOTALS.items())
+DATES_DDL = f"date_key int, {TOTALS_DDL}"
+BASKETS_DDL = f"customer_key bigint, date_key int, {TOTALS_DDL}"
+
 
-RANGE_SIZE = 100_000
-MEASURES = ("date_key", "customer_key", "net_amount", "profit_amount", "loaded_at")
+def month_part() -> Column:
+    """The part that holds the totals of a date."""
+    return F.pmod(F.floor(F.col("date_key") / 100), F.lit(MAX_PARTS)).cast("int")
+
+
+def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(name).cast(kind).alias(name) for name, kind in TOTALS.items()])
 
 
 class LineVersionStore:
+    """Current lines and their totals under ``folder``.
+
+    Marks must rise from batch to batch.  A stream's batch numbers do, as long
+    as the store is used with one stream checkpoint.
+    """
+
     def __init__(self, spark: SparkSession, folder: str, range_size: int = RANGE_SIZE):
-        self.spark = spark
-        self.folder = folder
+        self.store = SnapshotStore(spark, folder)
         self.range_size = range_size
-        self.state_path = os.path.join(folder, "current")
-        self.changes_path = os.path.join(folder, "changes")
-        self.fact_columns = [f.name for f in struct_type(RAW_DDL["fact_order_line"]).fields]
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch (call through ``foreachBatch``)."""
-        arriving = current_lines(batch.select(*self.fact_columns)).withColumn(
-            "key_range", F.floor(F.col("order_line_key") / self.range_size)
-        )
-        arriving = reliable_checkpoint(arriving)
-        if arriving.limit(1).count() == 0:
+        self.updates_path = f"{folder}/date_updates"
+
+    def apply_batch(self, batch: DataFrame, mark: int) -> None:
+        """Apply one batch of line versions (call through ``foreachBatch``)."""
+        held = self.store.mark()
+        if held is not None and mark <= held:
             return
-        n = F.lit(batch_id).cast("bigint")
-        new = arriving.alias("n")
-        if self._exists(self.state_path):
-            touched = arriving.select("key_range").distinct()
-            stored = self.spark.read.parquet(self.state_path).join(touched, "key_range", "left_semi").alias("s")
-            joined = new.join(stored, ["order_line_key", "key_range"], "left")
-            replay = F.col("s.written_by") == n
-            base = {m: F.when(replay, F.col(f"s.prev_{m}")).otherwise(F.col(f"s.{m}")) for m in MEASURES}
-            base_exists = F.when(replay, F.col("s.prev_exists")).otherwise(F.col("s.loaded_at").isNotNull())
-        else:
-            joined = new
-            base = {m: F.lit(None).cast(arriving.schema[m].dataType) for m in MEASURES}
-            base_exists = F.lit(False)
-        base_exists = F.coalesce(base_exists, F.lit(False))
-        wins = ~base_exists | (F.col("n.loaded_at") > base["loaded_at"])
-        decided = reliable_checkpoint(joined.select(
-            "order_line_key",
-            "key_range",
-            *[F.col(f"n.{c}").alias(c) for c in self.fact_columns if c != "order_line_key"],
-            *[base[m].alias(f"prev_{m}") for m in MEASURES],
-            base_exists.alias("prev_exists"),
-            wins.alias("_wins"),
-        ).filter("_wins").drop("_wins"))
-
-        new_part = decided.select(F.lit(1).alias("sign"), *[F.col(m) for m in MEASURES])
-        old_part = decided.filter("prev_exists").select(
-            F.lit(-1).alias("sign"), *[F.col(f"prev_{m}").alias(m) for m in MEASURES]
+        arriving = reliable_checkpoint(current_lines(line_versions(batch)))
+        touched = parts_of(arriving, line_part(self.range_size))
+        if not touched:
+            return
+        stored = self.store.read(LINES, RAW_DDL["fact_order_line"], touched)
+        merged = current_lines(arriving.unionByName(stored))
+        written = {LINES: (self.store.write_parts(by_key_range(merged, self.range_size)), touched)}
+
+        changes = reliable_checkpoint(summed(self._changes(arriving, stored), ["customer_key", "date_key"]))
+        months = parts_of(changes, month_part())
+        if months:
+            baskets = summed(self.baskets(months).unionByName(changes), ["customer_key", "date_key"])
+            written["baskets"] = (self._write_totals(baskets), months)
+            by_date = summed(changes, ["date_key"])
+            dates = reliable_checkpoint(summed(self.dates(months).unionByName(by_date), ["date_key"]))
+            written["dates"] = (self._write_totals(dates), months)
+            updated = dates.join(by_date.select("date_key"), "date_key", "left_semi")
+            updated.coalesce(1).write.mode("overwrite").parquet(f"{self.updates_path}/batch={mark}")
+        self.store.publish(written, mark)
+
+    def _changes(self, arriving: DataFrame, stored: DataFrame) -> DataFrame:
+        """What each changed line adds to its totals, and what its old version takes off."""
+        old = stored.select("order_line_key", F.struct(*MEASURES, "loaded_at").alias("old"))
+        changed = arriving.join(old, "order_line_key", "left").filter(
+            F.col("old").isNull() | (F.col("loaded_at") > F.col("old.loaded_at"))
         )
-        changes = new_part.unionByName(old_part).withColumn("batch_id", n)
-        (
-            changes.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.changes_path)
+        versions = F.array(
+            F.struct(F.lit(1).alias("sign"), F.struct(*MEASURES).alias("line")),
+            F.struct(F.lit(-1).alias("sign"), F.struct(*[F.col(f"old.{m}").alias(m) for m in MEASURES]).alias("line")),
         )
-
-        updated = decided.withColumn("written_by", n)
-        if self._exists(self.state_path):
-            keep = (
-                self.spark.read.parquet(self.state_path)
-                .join(decided.select("key_range").distinct(), "key_range", "left_semi")
-                .join(decided.select("order_line_key"), "order_line_key", "left_anti")
-            )
-            updated = updated.unionByName(keep.select(*updated.columns))
-        updated = reliable_checkpoint(updated)
-        (
-            updated.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("key_range")
-            .parquet(self.state_path)
+        signed = changed.select(F.explode(versions).alias("v")).select("v.sign", "v.line.*")
+        return signed.filter(F.col("date_key").isNotNull()).select(
+            "customer_key",
+            "date_key",
+            F.col("sign").alias("lines"),
+            F.when(F.col("net_amount").isNull(), 0).otherwise(F.col("sign")).alias("priced_lines"),
+            (F.col("sign") * F.coalesce("net_amount", F.lit(0))).alias("revenue"),
+            F.when(F.col("profit_amount").isNull(), 0).otherwise(F.col("sign")).alias("profit_lines"),
+            (F.col("sign") * F.coalesce("profit_amount", F.lit(0))).alias("profit"),
         )
 
+    def _write_totals(self, totals: DataFrame) -> str:
+        left = totals.filter(F.col("lines") > 0).withColumn(PART, month_part())
+        return self.store.write_parts(left.repartitionByRange(PART, *totals.columns[:-len(TOTALS)]))
+
     def current_fact(self) -> DataFrame:
         """The current version of every line seen so far (fact columns)."""
-        if not self._exists(self.state_path):
-            return self.spark.createDataFrame([], struct_type(RAW_DDL["fact_order_line"]))
-        return self.spark.read.parquet(self.state_path).select(*self.fact_columns)
-
-    def changes(self) -> DataFrame:
-        """sign, date_key, customer_key, net_amount, profit_amount, loaded_at, batch_id."""
-        if not self._exists(self.changes_path):
-            schema = "sign int, date_key int, customer_key bigint, net_amount decimal(15,2), profit_amount decimal(15,2), loaded_at timestamp, batch_id bigint"
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.changes_path)
+        return self.store.read(LINES, RAW_DDL["fact_order_line"])
+
+    def dates(self, parts: list[int] | None = None) -> DataFrame:
+        """Totals per ``date_key`` that has current lines."""
+        return self.store.read("dates", DATES_DDL, parts)
+
+    def baskets(self, parts: list[int] | None = None) -> DataFrame:
+        """Totals per ``customer_key`` and ``date_key`` that have current lines."""
+        return self.store.read("baskets", BASKETS_DDL, parts)
+
+    def date_updates(self) -> DataFrame:
+        """New totals of each date that a batch changed, with the batch's mark; no lines: the date is gone."""
+        return self.store.spark.read.schema(f"{DATES_DDL}, batch bigint").parquet(self.updates_path)
 
     def start(self, feed: DataFrame, checkpoint: str, available_now: bool = True):
         """Start the stream that applies every micro-batch of ``feed``."""

@@ -49,9 +49,9 @@ def test_incremental_mart_equals_full_recompute(spark, sf0001, scratch):
     calendar = read_table(spark, sf0001, "dim_date")
     mart = DailyRevenueMart(spark, scratch)
     for cut in CUTS:
-        assert mart.refresh(feed, calendar, up_to=cut)
-    assert not mart.refresh(feed, calendar)
-    assert_same_rows(mart.read(), kpis.daily_revenue(load_star(spark, sf0001)), key=[0])
+        assert mart.refresh(feed, up_to=cut)
+    assert not mart.refresh(feed)
+    assert_same_rows(mart.read(calendar), kpis.daily_revenue(load_star(spark, sf0001)), key=[0])
 
 
 def _land(spark, sf_dir, folder, slices):
