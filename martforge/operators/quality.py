@@ -73,14 +73,20 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_foreign_keys(star: Star) -> DataFrame:
     """Non-NULL fact key values missing from their dimension: constraint_name, key_value, row_count."""
-    out = []
-    for constraint, key, dim in FOREIGN_KEYS:
-        used = star.fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"))
-        missing = used.join(star.table(dim).select(key), key, "left_anti")
-        out.append(
-            missing.select(F.lit(constraint).alias("constraint_name"), F.col(key).cast("bigint").alias("key_value"), "row_count")
-        )
-    return _union(out)
+    names = [constraint for constraint, _, _ in FOREIGN_KEYS]
+    # The six keys of a line become rows of one frame, so the fact is read and de-duplicated once.
+    used = (
+        star.fact.select(*[F.col(key).cast("bigint").alias(constraint) for constraint, key, _ in FOREIGN_KEYS])
+        .unpivot([], names, "constraint_name", "key_value")
+        .filter(F.col("key_value").isNotNull())
+        .groupBy("constraint_name", "key_value")
+        .agg(F.count("*").alias("row_count"))
+    )
+    known = _union([
+        star.table(dim).select(F.lit(constraint).alias("constraint_name"), F.col(key).cast("bigint").alias("key_value"))
+        for constraint, key, dim in FOREIGN_KEYS
+    ])
+    return used.join(known, ["constraint_name", "key_value"], "left_anti")
 
 
 def check_column_bounds(tables: dict[str, DataFrame]) -> DataFrame:
