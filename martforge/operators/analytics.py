@@ -15,6 +15,7 @@ from martforge.functions.money import PCT_TYPE, SUM_TYPE, pct, pct_of_count
 from martforge.operators import kpis, windows
 from martforge.operators.joins import keep_known
 from martforge.schema import Star
+from martforge.sources.workspace import reliable_checkpoint
 
 
 def _calendar_days(star: Star) -> DataFrame:
@@ -137,8 +138,12 @@ def monthly_category_growth(star: Star) -> DataFrame:
 
 
 def customer_360(star: Star) -> DataFrame:
-    """One profile per buying customer: value, orders, first and last purchase, rhythm, tier."""
-    fact = star.fact
+    """One profile per buying customer: value, orders, first and last purchase, rhythm, tier.
+
+    All parts read the customers' sums per day, which are checkpointed once.
+    """
+    fact = reliable_checkpoint(star.fact.groupBy("customer_key", "date_key").agg(F.sum("net_amount").alias("net_amount")))
+    star = star.with_fact(fact)
     base = fact.groupBy("customer_key").agg(
         F.round(F.sum("net_amount"), 2).cast(SUM_TYPE).alias("clv"),
         F.countDistinct("date_key").alias("total_orders"),
@@ -191,10 +196,12 @@ def basket_size_distribution(fact: DataFrame) -> DataFrame:
     baskets = fact.groupBy("customer_key", "date_key").agg(
         F.count("*").alias("basket_lines"), F.sum("quantity").alias("_units"), F.sum("net_amount").alias("_rev")
     )
-    sizes = baskets.groupBy("basket_lines").agg(
-        F.count("*").alias("baskets"),
-        F.sum("_units").cast("bigint").alias("units"),
-        F.sum("_rev").cast(SUM_TYPE).alias("revenue"),
+    sizes = reliable_checkpoint(
+        baskets.groupBy("basket_lines").agg(
+            F.count("*").alias("baskets"),
+            F.sum("_units").cast("bigint").alias("units"),
+            F.sum("_rev").cast(SUM_TYPE).alias("revenue"),
+        )
     )
-    total = baskets.agg(F.count("*")).scalar()
+    total = sizes.agg(F.sum("baskets")).scalar()
     return sizes.select("basket_lines", "baskets", "units", "revenue", pct_of_count("baskets", total).alias("basket_share_pct"))

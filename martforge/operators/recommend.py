@@ -20,12 +20,13 @@ import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
-from martforge.sources.workspace import reliable_checkpoint
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.functions.rownum import with_row_number
 from martforge.operators.joins import product_by_key
 from martforge.schema import Star
+from martforge.sources.workspace import reliable_checkpoint
 
 SCORE_TYPE = "decimal(38,18)"
 
@@ -168,40 +169,29 @@ def recommend_products(
     return scores.orderBy(F.col("recommendation_score").desc(), F.col("product_key").asc()).limit(k)
 
 
-def co_purchase_counts(
-    fact: DataFrame, products: DataFrame, chunk: int = 512, distinct_customers: bool = False
-) -> DataFrame:
-    """freq(a, p) for every ordered pair of distinct products of ``products`` sharing a customer.
-
-    freq sums (anchor lines) x (lines of p) over customers, or counts the
-    shared customers when ``distinct_customers`` is set.
-
-    Lines are first counted per (customer, product).  A customer buying d
-    products yields d x (d - 1) pairs, so a heavy customer (the guest account
-    buys nearly everything) would put all its pairs in one task.  Each
-    customer's anchor side is therefore split into ceil(d / chunk) salted
-    slices and its candidate side replicated once per slice: no task pairs
-    more than ``chunk`` anchors of one customer, and pairs are summed
-    map-side before the shuffle on (anchor, product).
+def customer_products(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """customer_key, product_key and n, the lines of ``products`` that each customer bought; checkpointed."""
+    known = fact.join(products.select("product_key"), "product_key", "left_semi")
+    return reliable_checkpoint(known.groupBy("customer_key", "product_key").agg(F.count("*").alias("n")))
+
+
+def co_purchases(anchors: DataFrame, others: DataFrame, chunk: int = 512) -> DataFrame:
+    """freq(a, p) for every product a of ``anchors`` and p of ``others`` that share a customer.
+
+    Both frames have the columns of :func:`customer_products`.  A customer's
+    anchors are split into salted slices of about ``chunk`` and its other
+    products are copied to each, so that the guest account, which buys nearly
+    everything, spreads over many tasks.  Pairs are summed map-side before
+    the shuffle on (anchor, product).
     """
-    counts = (
-        fact.join(products.select("product_key"), "product_key", "left_semi")
-        .groupBy("customer_key", "product_key")
-        .agg(F.count("*").alias("n"))
-    )
-    if distinct_customers:
-        counts = counts.withColumn("n", F.lit(1).cast("bigint"))
-    # Read three times below (degrees and both join sides): checkpointed once.
-    counts = reliable_checkpoint(counts)
-    degree = counts.groupBy("customer_key").agg(F.count("*").alias("_d"))
-    sized = counts.join(degree, "customer_key").withColumn("_slices", F.ceil(F.col("_d") / F.lit(chunk)).cast("int"))
-    left = sized.select(
+    slices = anchors.groupBy("customer_key").agg(F.ceil(F.count("*") / F.lit(chunk)).cast("int").alias("_slices"))
+    left = anchors.join(slices, "customer_key").select(
         "customer_key",
         F.col("product_key").alias("anchor_key"),
         F.col("n").alias("n_a"),
         F.pmod(F.xxhash64("product_key"), F.col("_slices")).cast("int").alias("_slice"),
     )
-    right = sized.select(
+    right = others.join(slices, "customer_key").select(
         "customer_key",
         "product_key",
         F.col("n").alias("n_p"),
@@ -215,65 +205,85 @@ def co_purchase_counts(
     )
 
 
-def recommend_for_anchors(
-    star: Star, recent_since: int, k: int = 4, weights: Weights = DEFAULT_WEIGHTS, chunk: int = 512
-) -> DataFrame:
-    """Top ``k`` recommendations for every catalogue product as anchor, in one job.
-
-    Scoring all anchors x all products is quadratic in the catalogue.  The
-    association and category terms are never negative, so for an anchor a
-    the top k lies within:
-
-    * the products co-purchased with a (freq > 0);
-    * the k + 1 best of a's category by round(25 + base), ties by key;
-    * the k + 1 best overall by round(base), ties by key.
-
-    Any other product p scores round(base(p)) (or round(25 + base(p)) in a's
-    category) and at least k products other than a rank above it by score or
-    by the key tie-break, since adding non-negative terms never lowers a
-    rounded score.  Only these candidates are scored exactly and ranked.
-    """
-    # One row per catalogue product, reused five times below: checkpointed once.
-    metrics = reliable_checkpoint(product_metrics(star))
-    base = metrics.select(
-        "product_key", "product_name", "item_cat", _base_score(recent_since, weights).alias("_base")
-    )
-    keep = k + 1
-    cat_score = F.round(F.col("_base") + F.lit(weights.category), 2)
+def _first_candidates(products: DataFrame, keep: int, w: Weights) -> DataFrame:
+    """anchor_key, product_key, recommendation_score without association: the best overall and of the anchor's category."""
+    cat_score = F.round(F.col("_base") + F.lit(w.category), 2)
     by_cat = Window.partitionBy("item_cat").orderBy(cat_score.desc(), F.col("product_key").asc())
-    cat_top = (
-        base.filter(F.col("item_cat") != 0)
+    of_category = (
+        products.filter(F.col("item_cat") != 0)
         .withColumn("_r", F.row_number().over(by_cat))
         .filter(F.col("_r") <= keep)
-        .select(F.col("item_cat").alias("_cat"), F.col("product_key").alias("_cand"))
+        .select(F.col("item_cat").alias("_acat"), "product_key", "item_cat", "_base")
     )
-    # The overall top k + 1 is a bounded list; it rides along as a literal array.
-    overall = (
-        base.orderBy(F.round("_base", 2).desc(), F.col("product_key").asc()).limit(keep).select("product_key").collect()
+    # A list of ``keep`` rows, joined to every anchor as an array.
+    overall = products.orderBy(F.round("_base", 2).desc(), F.col("product_key").asc()).limit(keep)
+    listed = overall.agg(F.collect_list(F.struct("product_key", "item_cat", "_base"))).scalar()
+    anchors = products.select(F.col("product_key").alias("anchor_key"), F.col("item_cat").alias("_acat"))
+    columns = ["anchor_key", "_acat", "product_key", "item_cat", "_base"]
+    both = anchors.join(of_category, "_acat").select(*columns).unionByName(
+        anchors.select("anchor_key", "_acat", F.inline(listed)).select(*columns)
     )
-    overall_keys = F.array(*[F.lit(r["product_key"]).cast("bigint") for r in overall]) if overall else F.array().cast("array<bigint>")
+    return _scored(both.withColumn("freq", F.lit(None).cast("bigint")), w)
 
-    anchors = base.select(F.col("product_key").alias("anchor_key"), F.col("item_cat").alias("_acat"))
-    no_freq = F.lit(None).cast("bigint").alias("freq")
-    from_pairs = co_purchase_counts(star.fact, metrics, chunk).select("anchor_key", "product_key", "freq")
-    from_cat = anchors.join(cat_top, anchors["_acat"] == cat_top["_cat"]).select(
-        "anchor_key", F.col("_cand").alias("product_key"), no_freq
-    )
-    from_overall = anchors.select("anchor_key", F.explode(overall_keys).alias("product_key"), no_freq)
-    candidates = (
-        from_pairs.unionByName(from_cat)
-        .unionByName(from_overall)
-        .filter(F.col("anchor_key") != F.col("product_key"))
-        .groupBy("anchor_key", "product_key")
-        .agg(F.max("freq").alias("freq"))
-    )
-    scored = candidates.join(base, "product_key").join(anchors, "anchor_key")
+
+def _scored(pairs: DataFrame, w: Weights) -> DataFrame:
     fits = (F.col("item_cat") == F.col("_acat")) & (F.col("_acat") != 0)
-    score = _final(F.col("freq"), fits, F.col("_base"), weights)
-    w = Window.partitionBy("anchor_key").orderBy(F.col("recommendation_score").desc(), F.col("product_key").asc())
-    return (
-        scored.select("anchor_key", "product_key", "product_name", score.alias("recommendation_score"))
-        .withColumn("rec_rank", F.row_number().over(w).cast("int"))
-        .filter(F.col("rec_rank") <= k)
-        .select("anchor_key", "rec_rank", "product_key", "product_name", "recommendation_score")
-    )
+    score = _final(F.col("freq"), fits, F.col("_base"), w)
+    return pairs.filter(F.col("anchor_key") != F.col("product_key")).select("anchor_key", "product_key", score.alias("recommendation_score"))
+
+
+def recommend_for_anchors(
+    star: Star, recent_since: int, k: int = 4, weights: Weights = DEFAULT_WEIGHTS, block: int = 64
+) -> DataFrame:
+    """Top ``k`` recommendations for every catalogue product as anchor.
+
+    Counting all pairs of products grows much faster than the sales.  Here an
+    anchor meets the strongest products first, ``block`` of them and then
+    eight times as many each time, until no other can reach its top ``k``.
+    By the Cauchy-Schwarz inequality freq(a, p) is at most |a| |p|, where |p|
+    is the length of the vector of p's lines per customer.  Products are
+    strong by that length or by the part of the score that no anchor changes,
+    so the largest values among those left bound all their scores.  ``block``
+    changes the work, never the result.
+
+    Products bought by none of the anchor's customers are scored without a
+    pair: only the best k + 1 overall and of the anchor's category can rank,
+    as association and category terms are never negative.
+    """
+    metrics = product_metrics(star).withColumn("_base", _base_score(recent_since, weights))
+    metrics = reliable_checkpoint(metrics.select("product_key", "product_name", "item_cat", "_base"))
+    counts = customer_products(star.fact, metrics)
+    lengths = counts.groupBy("product_key").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("_length"))
+    products = metrics.join(lengths, "product_key", "left").fillna(0.0, ["_length"])
+    for name in ("_length", "_base"):
+        products = with_row_number(products, [F.col(name).desc(), F.col("product_key").asc()], f"_by{name}").drop("_rows")
+    products = reliable_checkpoint(products.withColumn("_place", F.least("_by_length", "_by_base")))
+    anchors = products.select(F.col("product_key").alias("anchor_key"), F.col("item_cat").alias("_acat"), F.col("_length").alias("_alen"))
+
+    ranked = Window.partitionBy("anchor_key").orderBy(F.col("recommendation_score").desc(), F.col("product_key").asc())
+    best, unsettled = _first_candidates(products, k + 1, weights), anchors
+    scored, upto = 0, block
+    while True:
+        strong = products.filter((F.col("_place") > scored) & (F.col("_place") <= upto))
+        sides = [
+            counts.join(unsettled.select(F.col("anchor_key").alias("product_key")), "product_key", "left_semi"),
+            counts.join(strong, "product_key", "left_semi"),
+        ]
+        pairs = co_purchases(*sides).join(strong.select("product_key", "item_cat", "_base"), "product_key").join(anchors, "anchor_key")
+        # A candidate scored without its association earlier now has its full, higher score.
+        merged = best.unionByName(_scored(pairs, weights)).groupBy("anchor_key", "product_key").agg(
+            F.max("recommendation_score").alias("recommendation_score")
+        )
+        best = merged.withColumn("rec_rank", F.row_number().over(ranked).cast("int")).filter(F.col("rec_rank") <= k)
+        best = reliable_checkpoint(best)
+        length, base = products.filter(F.col("_place") > upto).agg(F.max("_length"), F.max("_base").cast("double")).first()
+        if length is None:
+            break
+        # The slack covers rounding to cents and double arithmetic.
+        limit = float(weights.association) * F.col("_alen") * length * (1 + 1e-9) + float(weights.category) + base + 0.02
+        settled = best.join(anchors, "anchor_key").filter((F.col("rec_rank") == k) & (F.col("recommendation_score") > limit))
+        unsettled = reliable_checkpoint(anchors.join(settled, "anchor_key", "left_anti"))
+        if unsettled.isEmpty():
+            break
+        best, scored, upto = best.drop("rec_rank"), upto, upto * 8
+    return best.join(metrics, "product_key").select("anchor_key", "rec_rank", "product_key", "product_name", "recommendation_score")

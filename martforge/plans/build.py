@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martforge.functions.versions import current_lines
 from martforge.operators import quality
 from martforge.schema import DIMENSIONS, Star
+from martforge.sources.workspace import reliable_checkpoint
 
 FACT = "fact_order_line"
 WAREHOUSE_TABLES = (FACT,) + DIMENSIONS
@@ -38,7 +39,8 @@ def build_warehouse(raw: Star, database: str) -> DataFrame:
             f"`{database}`.`quarantine_{table}`"
         )
         accepted[table] = spark.table(f"`{database}`.`{table}`")
-    lines = quality.fact_rejects(current_lines(raw.fact), accepted)
+    # Accepted and rejected lines are written apart; the checks run once for both.
+    lines = reliable_checkpoint(quality.fact_rejects(current_lines(raw.fact), accepted))
     good = lines.filter(F.col("reason").isNull()).drop("reason", "key_value")
     good.withColumn("order_month", (F.col("date_key") / 100).cast("int")).write.mode("overwrite").partitionBy(
         "order_month"

@@ -1,7 +1,8 @@
-"""The demand forecast on a held-out quarter, and laws of the customer segments."""
+"""The forecasts on held-out periods, and laws of the customer segments."""
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from martforge.operators import kpis, models
@@ -32,3 +33,25 @@ def test_segments_cover_every_buyer_once_and_agree_on_reruns(spark, sf0001):
     assert {r.segment for r in first} == {0, 1, 2}
     again = {r.customer_key: r.segment for r in models.customer_kmeans_segments(fact, k=3).collect()}
     assert again == {r.customer_key: r.segment for r in first}
+
+
+def _future_revenue(fact, cutoff, end):
+    """What each customer spent from ``cutoff`` up to ``end``."""
+    lines = models.dated_lines(fact).filter((F.col("order_date") >= F.lit(cutoff)) & (F.col("order_date") < F.lit(end)))
+    return {r[0]: r[1] for r in lines.groupBy("customer_key").agg(F.sum("rev")).collect()}
+
+
+def test_customer_scores_foretell_the_next_half_year(spark, sf001):
+    fact, cutoff = load_star(spark, sf001).fact, dt.date(2024, 7, 1)
+    future = _future_revenue(fact, cutoff, dt.date(2025, 1, 1))
+    chances = {r[0]: r[1] for r in models.repeat_purchase_propensity(fact, cutoff).collect()}
+    assert all(0 <= p <= 1 for p in chances.values())
+    ranks = pd.Series(chances).rank()
+    bought = ranks.index.isin(list(future))
+    n, total = bought.sum(), len(ranks)
+    assert (ranks[bought].sum() - n * (n + 1) / 2) / (n * (total - n)) > 0.75  # area under the ROC curve
+
+    spend = pd.Series({r[0]: r[1] for r in models.clv_forecast(fact, cutoff).collect()})
+    assert spend.min() >= 0
+    actual = pd.Series({c: future.get(c, 0.0) for c in spend.index})
+    assert spend.rank().corr(actual.rank()) > 0.5
