@@ -1,4 +1,4 @@
-"""Finding benchmark items in training documents: rare n-gram seeds, then local alignment."""
+"""Finding benchmark items in training documents: shared n-gram seeds, then local alignment."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.text import mix, split_words, text_slices, windows, word_hashes
@@ -134,11 +134,11 @@ def _aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` and ``end_word`` for every benchmark item that a document holds a copy of.
 
-    Seeds are runs of four words, compared by letters and digits alone. Of
-    each item's seeds, the half found in the fewest training passages propose
-    pairs, and ties count as rare; so a common phrase proposes none, while an
-    item copied into many documents keeps its seeds. Smith-Waterman alignment
-    scores each pair: 1 is a whole copy, and edits and missing words lower it.
+    Seeds are runs of four words, compared by letters and digits alone. Every
+    passage that shares a seed with an item is aligned with it, however common
+    the seed: copies of an item make its own seeds common, and an edited copy
+    may hold no others. Smith-Waterman alignment scores each pair: 1 is a
+    whole copy, and edits and missing words lower it.
     ``end_word`` counts the words of the document before the alignment's last.
 
     Null and empty texts match nothing, nor do items of fewer than four words.
@@ -156,18 +156,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_score: float
     possible = np.zeros(1 << FILTER_BITS, bool)
     possible[seeds.select("seed").mapInArrow(slots, "slot long").distinct().toArrow().column(0).to_numpy()] = True
     longest = items.agg(F.max(F.size("words"))).first()[0] or 1
-    passages = reliable_checkpoint(training_passages(docs, possible, 2 * longest))
-
-    hits = passages.select("doc_id", "start", F.explode("seeds").alias("seed"))
-    common = hits.groupBy("seed").agg(F.count("*").alias("passages"))
-    within = Window.partitionBy("item_id")
-    rare = (
-        seeds.join(common, "seed")
-        .withColumn("middle", F.percentile("passages", 0.5).over(within))
-        .where(F.col("passages") <= F.col("middle"))
-        .select("item_id", "seed")
-    )
-    pairs = passages.select("*", F.explode("seeds").alias("seed")).join(rare, "seed").dropDuplicates(["doc_id", "start", "item_id"])
+    passages = training_passages(docs, possible, 2 * longest)
+    pairs = passages.select("doc_id", "start", "passage", F.explode("seeds").alias("seed")).join(seeds, "seed").drop("seed").distinct()
     aligned = pairs.join(items.select("item_id", "words").dropDuplicates(["item_id"]), "item_id").select("doc_id", "item_id", "start", "passage", "words")
     doc, item = (frame.schema[name].dataType.simpleString() for frame, name in ((docs, "doc_id"), (benchmark, "item_id")))
     scores = aligned.mapInArrow(_aligned, f"doc_id {doc}, item_id {item}, score double, end_word bigint")

@@ -147,6 +147,16 @@ def test_benchmark_copies_are_found(spark, docs, nothing):
     assert find_contamination(nothing, benchmark).count() == 0 == find_contamination(docs, benchmark.limit(0)).count()
 
 
+def test_edited_copies_are_found_beside_exact_ones(spark):
+    items = {every: prose(20 + every, 60) for every in (5, 6, 7)}
+    rows = [(i, " ".join(item)) for i, item in items.items()] + [(10 * i, " ".join(edited(item, i))) for i, item in items.items()]
+    # Two texts share an id, and one of them holds the copy.
+    rows += [(8, " ".join(items[5][:4] + prose(41, 90))), (8, " ".join(items[5])), (9, " ".join(items[5])), (9, " ".join(items[5][:4] + prose(42, 90)))]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(5, 5), (6, 6), (7, 7), (50, 5), (60, 6), (70, 7), (8, 5), (9, 5)}
+
+
 def test_mixture_meets_its_targets(docs, nothing):
     rows = mixed_documents(docs, (3, 1, 2), 1.5, 2.0).collect()
     assert sorted(map(str, rows)) == sorted(map(str, mixed_documents(docs, (3, 1, 2), 1.5, 2.0).collect()))
