@@ -5,21 +5,51 @@ from __future__ import annotations
 from functools import reduce
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TEXTS = Path(__file__).parent / "licence_texts"
 
-#: One-line notices that name a licence.
+def _gnu_notices(work: str, kind: str, version: str) -> list[str]:
+    """The notices that the GNU licences ask for, with and without later versions."""
+    start = f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public License "
+    return [
+        f"{start}as published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version.",
+        f"{start}as published by the Free Software Foundation; version {version} of the License.",
+        f"{start}version {version} as published by the Free Software Foundation.",
+    ]
+
+
+#: Notices that name a licence: the official ones, and short ones in common use.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0.",
+        'Licensed under the Apache License, Version 2.0 (the "License");',
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+    ],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GNU General Public License, version 3."],
+    "GPL-2.0": [*_gnu_notices("program", "General", "2"), "Licensed under the GNU General Public License, version 2."],
+    "GPL-3.0": [
+        *_gnu_notices("program", "General", "3"),
+        "This work is licensed under the GNU General Public License, version 3.",
+        "Licensed under the GNU General Public License, version 3.",
+    ],
+    "LGPL-2.1": [notice for work in ("library", "program") for notice in _gnu_notices(work, "Lesser General", "2.1")],
+    "LGPL-3.0": [notice for work in ("library", "program") for notice in _gnu_notices(work, "Lesser General", "3")],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. "
+        "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    ],
     "all-rights-reserved": ["All rights reserved."],
 }
+#: Lines that a wrapped notice may take.
+NOTICE_LINES = 8
+#: Many copies of a licence end here, without the advice on how to apply it.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 #: Spellings that count as equal, in lower case: the second stands for both.
 SPELLINGS = [
@@ -35,16 +65,24 @@ SPELLINGS = [
     ("non commercial", "noncommercial"),
     ("sub license", "sublicense"),
     ("per cent", "percent"),
+    ("https", "http"),
+    ("59 temple place suite 330 boston ma 02111 1307 usa", "51 franklin street fifth floor boston ma 02110 1301 usa"),
 ]
 
 
-def normal_lines(text: str | Column) -> Column:
+#: Lines that begin like a copyright line, and those that surely are one. A long text can be wrapped before the word
+#: "copyright" or a point "(c)"; a short one may have a copyright line without a year.
+COPYRIGHT_LINES = r"copyright\b(?! holder| owner)|\(c\)|©"
+DATED_COPYRIGHT_LINES = r"copyright\s*(?:\(c\)|©|\d{4}|[<\[{])|\(c\)\s*(?:copyright|\d{4}|[<\[{])|©"
+
+
+def normal_lines(text: str | Column, left_out: str = COPYRIGHT_LINES) -> Column:
     """The lines of a text without case, punctuation, copyright lines and differences of spelling.
 
     Empty lines go. A null text has no lines.
     """
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    written = F.regexp_replace(lowered, r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?! holder| owner)|\(c\)|©)[^\n]*", "")
+    written = F.regexp_replace(lowered, rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:{left_out})[^\n]*", "")
     plain = F.regexp_replace(written, r"[^\p{L}\p{N}\n]+", " ")
     spelled = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS, plain)
     return F.filter(F.transform(F.split(spelled, "\n"), lambda line: F.trim(line)), lambda line: line != "")
@@ -56,11 +94,18 @@ def digest(lines: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence`` and ``text`` of the licence texts and notices that come with the library."""
+    """``licence`` and ``text`` of the licence texts and notices that come with the library.
+
+    Whole texts: Apache 2.0, Artistic 1.0, BSD with two and three clauses, CC0,
+    GFDL 1.2 and 1.3, GPL 1 to 3, ISC, LGPL 2 to 3, MIT, MPL 1.1 and 2.0, and
+    Zlib. Of the other Creative Commons licences only notices are known.
+    """
     texts = [(file.stem, file.read_text(encoding="utf-8")) for file in sorted(TEXTS.glob("*.txt"))]
     texts += [(licence, notice) for licence, notices in NOTICES.items() for notice in notices]
-    entries = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in texts])
-    return spark.range(1).select(F.inline(entries))
+    for licence, text in list(texts):
+        terms, end, _ = text.partition(END_OF_TERMS)
+        texts += [(licence, terms), (licence, terms + end)] if end else []
+    return spark.createDataFrame(pa.table({"licence": [name for name, _ in texts], "text": [text for _, text in texts]}))
 
 
 def licence_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -68,19 +113,26 @@ def licence_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     ``licence`` names the known text that the whole document equals in normal
     form, null if none. ``notices`` lists, by name and without repeats, the
-    known texts that a line of it equals. ``known`` has ``licence`` and
+    known texts that a line of it equals; known texts of one line may also be
+    wrapped over up to eight.
+    ``known`` has ``licence`` and
     ``text``; of entries with the same normal form the first by name counts.
 
     Null and empty texts match nothing. Rows that share a ``doc_id``, null
     included, are parts of one document and share their matches.
     """
-    lines, whole = F.col("lines"), F.col("unit.whole")
-    digests = known.select("licence", normal_lines("text").alias("lines")).where(F.size("lines") > 0)
+    lines, undated, whole = F.col("lines"), F.col("undated"), F.col("unit.whole")
+    forms = normal_lines("text", DATED_COPYRIGHT_LINES).alias("lines"), normal_lines("text").alias("undated")
+    digests = known.select("licence", *forms).select("licence", F.explode(F.filter(F.array(lines, undated), lambda form: F.size(form) > 0)).alias("lines"))
+    heads = digests.where(F.size("lines") == 1).select(F.substring_index(F.array_join(lines, " "), " ", 4)).distinct().toArrow().column(0).to_pylist()
     digests = digests.groupBy(digest(lines).alias("digest")).agg(F.min("licence").alias("licence"))
 
     unit = lambda is_whole, value: F.struct(F.lit(is_whole).alias("whole"), value.alias("digest"))
-    units = F.concat(F.array(unit(True, digest(lines))), F.transform(lines, lambda line: unit(False, F.sha2(line, 256))))
-    probes = docs.select("doc_id", normal_lines("text").alias("lines")).select("doc_id", F.explode(units).alias("unit"))
+    starts = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(f"^(?:{'|'.join(heads)})"), i + 1)), F.isnotnull)
+    lengths = F.array(*map(F.lit, range(2, NOTICE_LINES + 1)))
+    wrapped = F.flatten(F.transform(starts, lambda i: F.transform(lengths, lambda n: unit(False, digest(F.slice(lines, i, n))))))
+    units = F.concat(F.array(unit(True, digest(lines)), unit(True, digest(undated))), F.transform(lines, lambda line: unit(False, F.sha2(line, 256))), wrapped)
+    probes = docs.select("doc_id", *forms).select("doc_id", F.explode(units).alias("unit"))
     found = (
         probes.join(digests, F.col("unit.digest") == digests["digest"])
         .groupBy(F.col("doc_id").alias("_id"))

@@ -2,6 +2,7 @@
 
 import math
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martforge.llm.context_tree import score_documents
 from martforge.llm.decontamination import drop_contaminated, find_contamination
-from martforge.llm.licences import known_licences, licence_matches
+from martforge.llm.licences import TEXTS, known_licences, licence_matches
 from martforge.llm.mixture import mixed_documents, take_mixture
 from martforge.llm.quality_classifier import fit_quality, keep_good, quality_scores
 from martforge.llm.repetition import keep_varied, repetition_report
@@ -248,6 +249,21 @@ def test_licences_by_normal_form(spark, docs, nothing):
     assert licence_matches(nothing, known).count() == 0
 
 
+def test_long_licences_and_their_notices(spark):
+    known = known_licences(spark)
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"]
+    texts = [(TEXTS / f"{name}.txt").read_text(encoding="utf-8") for name in names]
+    rows = [(i, text) for i, text in enumerate(texts)] + [(10 + i, textwrap.fill(text, 47 + i)) for i, text in enumerate(texts[4:], 4)]
+    rows += [(20, "\n\n".join(" ".join(part.split()) for part in texts[0].split("\n\n"))), (21, texts[2].partition("END OF TERMS")[0])]
+    rows.append((30, '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.'))
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by"
+    rows.append((31, "Name\n" + textwrap.fill(gpl + " the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", 70) + "\n\nMore"))
+    found = {r.doc_id: r for r in licence_matches(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()}
+    assert [found[i].licence for i in range(6)] == names
+    assert [found[i].licence for i in (14, 15, 20, 21)] == ["MPL-2.0", "CC0-1.0", "Apache-2.0", "GPL-3.0"]
+    assert (found[30].notices, found[31].notices) == (["Apache-2.0"], ["GPL-3.0"])
+
+
 def test_length_histogram_answers_every_limit(spark):
     lengths = [0, 0, 3, 3, 3, 7, 12, 100]
     histogram = length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")).cache()
