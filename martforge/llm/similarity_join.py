@@ -98,6 +98,11 @@ def compare_block(block: pa.Table) -> pa.Table:
     ``links`` counts linked documents, copies included; ``low`` is the
     smallest id that the links of this block connect the text to.
     """
+    two_sided = block.column("left")[0] != block.column("right")[0]
+    if two_sided and len(block.column("side").unique()) == 1:
+        # The other block is empty, and the links within this one are counted on their own.
+        none = block.column("doc_id")[:0]
+        return pa.table({"doc_id": none, "links": pa.array([], pa.int64()), "low": none})
     block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     ids = block.column("doc_id").combine_chunks()
     block = block.filter(pa.concat_arrays([pa.array([True]), pc.not_equal(ids[1:], ids[:-1])])).combine_chunks()
@@ -112,7 +117,6 @@ def compare_block(block: pa.Table) -> pa.Table:
     ends = np.searchsorted(at, np.arange(n), side="right")
     values, terms = min_hashes(found, starts, STEP * STEPS), np.unique(found, return_inverse=True)[1]
     side, copies = block.column("side").to_numpy(), block.column("copies").to_numpy()
-    two_sided = side.min() != side.max()
     needed, marked = least_matches(), np.zeros(len(terms), bool)
     links, labels = np.zeros(n, np.int64), np.arange(n)
     for i in range(n):

@@ -101,6 +101,15 @@ def test_near_duplicates_of_a_group_over_many_blocks(spark, monkeypatch):
         assert (row.class_id, row.n_links) == (0, near)
 
 
+def test_links_count_once_when_a_block_is_empty(spark, monkeypatch):
+    from martforge.llm import similarity_join
+
+    monkeypatch.setattr(similarity_join, "BLOCK_WORDS", 200)
+    texts = [(2 * i + j, " ".join(prose(50 + i, 150) + ["more"] * j)) for i in range(8) for j in (0, 1)]
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == [(i, i - i % 2, 1) for i in range(16)]
+
+
 def test_repetition_report_equals_a_plain_count(docs, texts, nothing):
     for row in repetition_report(docs).where("doc_id is not null").collect():
         text = texts[row.doc_id] or ""
