@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.text import mix, split_words, text_slices, windows, word_hashes
-from martforge.sources.workspace import reliable_checkpoint
+from martforge.sources.workspace import reliable_checkpoint, with_row_keys
 
 #: Words per seed, and the least alignment score of a copy as a share of the item's score against itself.
 SEED_WORDS = 4
@@ -166,6 +166,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_score: float
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """``docs`` without the documents that hold a copy of a benchmark item. Documents without an id stay."""
-    found = reliable_checkpoint(find_contamination(docs, benchmark, least_score).select("doc_id").distinct())
-    return docs.join(found, "doc_id", "left_anti")
+    """``docs`` without the rows that hold a copy of a benchmark item, also if their id is null or repeated."""
+    keyed = with_row_keys(docs, "row_key")
+    found = find_contamination(keyed.select(F.col("row_key").alias("doc_id"), "text"), benchmark, least_score)
+    found = reliable_checkpoint(found.select(F.col("doc_id").alias("row_key")).distinct())
+    return keyed.join(found, "row_key", "left_anti").select(*docs.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.components import connected_components
 from martforge.llm.text import WORD, mix, split_words, text_slices, windows, word_hashes
-from martforge.sources.workspace import reliable_checkpoint
+from martforge.sources.workspace import reliable_checkpoint, with_row_keys
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
@@ -205,9 +205,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with the first document, by id, of each class of near duplicates; rows keep all their columns.
+    """``docs`` with the first row, by id, of each class of near duplicates; rows keep all their columns.
 
-    Documents without words or without an id stay.
+    Each row is judged by its own text, also if its id is null or repeated.
+    Documents without words stay.
     """
-    dropped = reliable_checkpoint(near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti")
+    keyed = with_row_keys(docs, "row_key")
+    classes = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    dropped = reliable_checkpoint(classes.where("doc_id != class_id").select(F.col("doc_id").alias("row_key")))
+    return keyed.join(dropped, "row_key", "left_anti").select(*docs.columns)

@@ -167,6 +167,16 @@ def test_edited_copies_are_found_beside_exact_ones(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(5, 5), (6, 6), (7, 7), (50, 5), (60, 6), (70, 7), (8, 5), (9, 5)}
 
 
+def test_rows_are_dropped_one_by_one(spark):
+    a, b, c, item = (" ".join(prose(70 + i, 100)) for i in range(4))
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (None, a), (None, item), (None, item), (4, item), (4, "other words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = lambda frame: sorted(map(tuple, frame.collect()), key=str)
+    assert kept(keep_one_of_each(docs)) == sorted([(1, a), (2, b), (3, c), (4, item), (4, "other words")], key=str)
+    clean = drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert kept(clean) == sorted([row for row in rows if row[1] != item], key=str)
+
+
 def test_mixture_meets_its_targets(docs, nothing):
     rows = mixed_documents(docs, (3, 1, 2), 1.5, 2.0).collect()
     assert sorted(map(str, rows)) == sorted(map(str, mixed_documents(docs, (3, 1, 2), 1.5, 2.0).collect()))
