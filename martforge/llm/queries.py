@@ -16,6 +16,7 @@ from martforge.llm.quality_classifier import QualityModel, fit_quality, quality_
 from martforge.llm.repetition import repetition_report
 from martforge.llm.similarity_join import near_duplicates
 from martforge.llm.token_lengths import encoded_lengths, length_histogram
+from martforge.llm.token_shards import read_token_shards, write_token_shardsfrom martforge.sources.workspace import new_run_folder
 
 #: Weights of the sources in turn, the mix's share of all words, and how often a source may be read.
 MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS = (3, 1, 2), 1.5, 2.0
@@ -23,6 +24,8 @@ MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS = (3, 1, 2), 1.5, 2.0
 HELD_OUT, GOOD_SCORE = 5, 0.3
 #: One in so many documents is held out from the language model.
 LANGUAGE_HELD_OUT = 7
+#: The id that ends each document in token shards.
+END_ID = 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +93,11 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return main_texts(table(spark, folder, "pages"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as shards of token ids, read them back, and give each document's place, length and checksum."""
+    path = new_run_folder(spark, "token-shards")
+    write_token_shards(table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID)
+    stored = read_token_shards(spark, path)
+    return stored.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
