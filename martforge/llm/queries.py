@@ -16,7 +16,8 @@ from martforge.llm.quality_classifier import QualityModel, fit_quality, quality_
 from martforge.llm.repetition import repetition_report
 from martforge.llm.similarity_join import near_duplicates
 from martforge.llm.token_lengths import encoded_lengths, length_histogram
-from martforge.llm.token_shards import read_token_shards, write_token_shardsfrom martforge.sources.workspace import new_run_folder
+from martforge.llm.token_shards import read_token_shards, write_token_shards
+from martforge.sources.workspace import new_run_folder
 
 #: Weights of the sources in turn, the mix's share of all words, and how often a source may be read.
 MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS = (3, 1, 2), 1.5, 2.0
