@@ -18,8 +18,9 @@ from __future__ import annotations
 
 import json
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,30 +38,55 @@ from martforge.llm.text import split_words, text_slices
 CHUNK_IDS, PLANES = 1 << 16, 4
 TRAILER, MAGIC = struct.Struct("<qqq8s"), b"IDPLANES"
 #: Bytes of text whose distinct words are encoded together, and ids that a reader hands on together.
-ENCODED_BYTES, READ_IDS = 16 << 20, 1 << 20
+ENCODED_BYTES, READ_IDS = 4 << 20, 1 << 18
+#: Letters that are one character each in any normal form, and a word as a run of these and what follows: nothing,
+#: or a sign that no letter combines with.
+LETTERS = [chr(x) for x in range(0x41, 0x100) if chr(x).isalpha() and chr(x) not in "ªµº"]
+LETTERS_AND_REST = rf"(?s)^(?P<letters>[{''.join(LETTERS)}]*)(?P<rest>(?:[\x00-@\[-`{{-\x7F].*)?)$"
+
+
+def encoded_terms(terms: pa.Array, tokens: Callable[[str], list[int]]) -> tuple[np.ndarray, pa.ListArray]:
+    """For each of ``terms``, its place in the list of token ids of the distinct ones, and that list."""
+    coded = terms.dictionary_encode()
+    found = [tokens(term) for term in coded.dictionary.to_pylist()]
+    offsets = np.r_[0, np.cumsum([len(ids) for ids in found], dtype=np.int64)].astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.fromiter(chain.from_iterable(found), np.uint32, int(offsets[-1]))))
+    return coded.indices.to_numpy(zero_copy_only=False), lists
 
 
 def encoded_texts(docs: DataFrame, tokenizer: bytes, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids`` for each row of ``docs``, in the rows' order: little-endian 32-bit token ids with ``end_id`` last.
 
-    ``tokenizer`` is the JSON of a tokenizer that drops white space. Tokens
-    then never reach across it, so each distinct word is encoded once.
+    ``tokenizer`` is the JSON of a tokenizer that ignores case and drops white
+    space, and whose tokens join letters with letters only. The run of letters
+    that starts a word, and the rest of the word, are then encoded by
+    themselves, each distinct one once.
     """
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
         encoder = Tokenizer.from_buffer(tokenizer)
+        merge = encoder.model.tokenize
+        spelt = str.maketrans({x: encoder.pre_tokenizer.pre_tokenize_str(encoder.normalizer.normalize_str(x))[0][0] for x in LETTERS})
         for batch in text_slices(batches, most=ENCODED_BYTES):
             words, rows = split_words(batch.column("text"))
             coded = words.dictionary_encode()
-            known = [np.array(encoder.encode(word, add_special_tokens=False).ids, np.uint32) for word in coded.dictionary.to_pylist()]
-            known.append(np.array([end_id], np.uint32))
-            ends = np.searchsorted(rows, np.arange(batch.num_rows), side="right")
-            order = np.insert(coded.indices.to_numpy(zero_copy_only=False), ends, len(known) - 1)
-            starts = np.r_[0, ends[:-1]] + np.arange(batch.num_rows)
-            ids = [b"".join([known[word].tobytes() for word in order[a:b]]) for a, b in zip(starts, ends + np.arange(1, batch.num_rows + 1))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            cut = pc.extract_regex(coded.dictionary, LETTERS_AND_REST)
+            heads = pc.ascii_lower(pc.fill_null(pc.struct_field(cut, "letters"), ""))
+            rests = pc.if_else(pc.is_valid(cut), pc.struct_field(cut, "rest"), coded.dictionary)
+            head, head_ids = encoded_terms(heads, lambda term: [token.id for token in merge(term.translate(spelt))])
+            rest, rest_ids = encoded_terms(rests, lambda term: encoder.encode(term, add_special_tokens=False).ids)
+            known = pa.concat_arrays([head_ids, rest_ids, pa.array([[end_id]], head_ids.type)])
+            # Two parts for each word, and the end id after each text's last word.
+            word, ends = coded.indices.to_numpy(zero_copy_only=False), np.searchsorted(rows, np.arange(batch.num_rows), side="right")
+            parts = np.insert(np.stack([head[word], rest[word] + len(head_ids)], axis=1).ravel(), 2 * ends, len(known) - 1)
+            found = known.take(pa.array(parts))
+            places = np.r_[0, np.cumsum(pc.list_value_length(found).to_numpy(zero_copy_only=False), dtype=np.int64)]
+            ids = found.flatten().to_numpy().astype("<u4")
+            stops = places[2 * ends + np.arange(1, batch.num_rows + 1)]
+            texts = [ids[a:b].tobytes() for a, b in zip(np.r_[0, stops[:-1]], stops)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
 
