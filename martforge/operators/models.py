@@ -18,11 +18,12 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import key_to_date
 from martforge.functions.money import SUM_TYPE
+from martforge.sources.workspace import reliable_checkpoint
 
 SEED = 7
 FEATURES = ("log_recency", "log_frequency", "log_monetary", "log_tenure", "log_recent_days", "log_recent_revenue", "log_lines")
@@ -177,3 +178,68 @@ def demand_forecast_daily(daily: DataFrame, months: int = 3) -> DataFrame:
     return model.transform(with_features(future)).select(
         "full_date", F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_revenue")
     )
+
+
+#: A month with more than five times the 99th percentile of monthly units per product holds a bulk order, and so does
+#: one with more than twice a product's mean.
+BULK_MONTHS, BULK_SHARE = 5, 2
+
+
+def month_number(day: Column) -> Column:
+    """Months from year 0 to the month of ``day``."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def season_and_growth(monthly: DataFrame, cutoff: int) -> tuple[dict[int, float], float]:
+    """How each calendar month (0 to 11) compares with its year's mean, and the yearly growth, over all products.
+
+    ``monthly`` has ``month`` and ``units`` for each product and month before
+    ``cutoff``; up to three years before it count, one total for each month.
+    """
+    usual = monthly.agg(F.percentile_approx("units", 0.99)).first()[0] or 0
+    capped = F.least("units", F.lit(BULK_MONTHS * max(usual, 1)))
+    totals = {row["month"]: max(float(row["units"]), 0.0) for row in monthly.where(F.col("month") >= cutoff - 48).groupBy("month").agg(F.sum(capped).alias("units")).collect()}
+    last_year = cutoff - cutoff % 12
+    years = [[totals.get(start + i, 0.0) for i in range(12)] for start in (last_year - 36, last_year - 24, last_year - 12)]
+    years = [year for year in years if min(year) > 0]
+    season = {i: sum(12 * year[i] / sum(year) for year in years) / len(years) if years else 1.0 for i in range(12)}
+    now, before = (sum(totals.get(cutoff - i, 0.0) for i in span) for span in (range(1, 13), range(13, 25)))
+    return season, now / before if now and before else 1.0
+
+
+def product_demand_forecast(fact: DataFrame, cutoff: dt.date, months: int = 6) -> DataFrame:
+    """product_key, year_month and forecast_units for the ``months`` from ``cutoff`` on.
+
+    Most products sell too rarely to show a season of their own. All products
+    share one, and one yearly growth; each has a level of its own: its mean
+    monthly units in the year before ``cutoff``, without the season. Bulk
+    orders count up to twice the mean. A new product's mean covers the months
+    since its first sale and one month at the mean level of all.
+
+    One row for every product with a line before ``cutoff``. All products are
+    forecast in one pass; the driver holds one total for each month.
+    """
+    start = cutoff.year * 12 + cutoff.month - 1
+    day = key_to_date("date_key")
+    monthly = fact.where(day < F.lit(cutoff)).groupBy("product_key", month_number(day).alias("month")).agg(F.sum("quantity").alias("units"))
+    monthly = reliable_checkpoint(monthly)
+    season, growth = season_and_growth(monthly, start)
+
+    share = F.element_at(F.array(*[F.lit(season[i]) for i in range(12)]), F.col("month") % 12 + 1)
+    recent = F.when(F.col("month") >= start - 12, F.col("units") / share)
+    sold = monthly.groupBy("product_key").agg(
+        # At most twelve months each.
+        F.collect_list(recent).alias("year"), F.greatest(F.lit(1), F.least(F.lit(12), start - F.min("month"))).alias("months")
+    )
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    most = BULK_SHARE * F.greatest(total(F.col("year")) / F.col("months"), F.lit(1.0))
+    levels = sold.withColumn("most", most).select("product_key", "months", total(F.transform("year", lambda x: F.least(x, F.col("most")))).alias("units"))
+    mean = levels.agg(F.sum("units") / F.sum("months")).scalar()
+    level = F.when(F.col("months") < 12, (F.col("units") + mean) / (F.col("months") + 1)).otherwise(F.col("units") / 12)
+    # From the middle of the year before to the middle of the forecast.
+    later = growth ** ((6 + months / 2) / 12)
+    ahead = [((start + i) // 12 * 100 + (start + i) % 12 + 1, season[(start + i) % 12] * later) for i in range(months)]
+    rows = F.array(*[F.struct(F.lit(key).alias("year_month"), F.lit(factor).alias("factor")) for key, factor in ahead])
+    return levels.select("product_key", level.alias("level"), F.inline(rows)).select(
+        "product_key", "year_month", F.greatest(F.col("level") * F.col("factor"), F.lit(0.0)).alias("forecast_units")
+    )

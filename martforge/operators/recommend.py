@@ -23,6 +23,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.functions.money import pct_of_count
 from martforge.functions.rownum import with_row_number
 from martforge.operators.joins import product_by_key
 from martforge.schema import Star
@@ -287,3 +288,45 @@ def recommend_for_anchors(
             break
         best, scored, upto = best.drop("rec_rank"), upto, upto * 8
     return best.join(metrics, "product_key").select("anchor_key", "rec_rank", "product_key", "product_name", "recommendation_score")
+
+
+def recommendation_backtest(star: Star, cutoff_key: int, recent_since: int, k: int = 4) -> DataFrame:
+    """Whether the buyers of an anchor later bought what is recommended for it, more often than others did.
+
+    Recommendations come from the lines before ``cutoff_key`` (yyyymmdd)
+    alone. ``prospects`` are the customers who had bought the anchor but not
+    the recommended product, ``converted`` those of them who bought it later.
+    ``baseline_pct`` is the same share among all customers with a line before
+    the cutoff.
+
+    Customers who did **not** buy are counted as totals less overlaps: only
+    customers who bought both products of a recommendation are joined, at most
+    ``k`` rows for each product that a customer bought.
+    """
+    recommended = recommend_for_anchors(star.with_fact(star.fact.where(F.col("date_key") < cutoff_key)), recent_since, k)
+    recommended = reliable_checkpoint(recommended.select("anchor_key", "rec_rank", "product_key"))
+    earlier = F.col("date_key") < cutoff_key
+    bought = reliable_checkpoint(star.fact.groupBy("customer_key", "product_key").agg(F.max(earlier).alias("before")))
+    past = bought.where("before").select("customer_key", "product_key")
+    known = reliable_checkpoint(past.select("customer_key").distinct())
+    everyone = known.count()
+    totals = bought.join(known, "customer_key", "left_semi").groupBy("product_key").agg(
+        F.count_if("before").alias("buyers"), F.count_if(~F.col("before")).alias("new_buyers")
+    )
+    both = (
+        recommended.join(past.withColumnRenamed("product_key", "anchor_key"), "anchor_key")
+        .join(bought, ["customer_key", "product_key"])
+        .groupBy("anchor_key", "product_key")
+        .agg(F.count_if("before").alias("had"), F.count_if(~F.col("before")).alias("converted"))
+    )
+    anchors = totals.select(F.col("product_key").alias("anchor_key"), F.col("buyers").alias("anchor_buyers"))
+    counted = recommended.join(anchors, "anchor_key", "left").join(totals, "product_key", "left").join(both, ["anchor_key", "product_key"], "left").fillna(0)
+    return counted.withColumn("prospects", F.col("anchor_buyers") - F.col("had")).select(
+        "anchor_key",
+        "rec_rank",
+        "product_key",
+        "prospects",
+        "converted",
+        pct_of_count("converted", "prospects").alias("conversion_pct"),
+        pct_of_count("new_buyers", everyone - F.col("buyers")).alias("baseline_pct"),
+    )

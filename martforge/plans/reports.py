@@ -13,7 +13,22 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.operators import models, analytics, approx, graph, joins, kpis, leaderboards, quality, recommend, warehouse, windows
+from martforge.operators import (
+    analytics,
+    approx,
+    baskets,
+    factors,
+    graph,
+    joins,
+    kpis,
+    leaderboards,
+    models,
+    quality,
+    recommend,
+    restatement,
+    warehouse,
+    windows,
+)
 from martforge.plans import build, marts
 from martforge.sources.star import load_star, read_table
 from martforge.sources.workspace import checkpoint_root, new_run_folder
@@ -367,3 +382,25 @@ def demand_forecast_daily(spark: SparkSession, path: str) -> DataFrame:
 
 def basket_size_distribution(spark: SparkSession, path: str) -> DataFrame:
     return analytics.basket_size_distribution(load_star(spark, path).fact)
+
+
+def revenue_restatement(spark: SparkSession, path: str) -> DataFrame:
+    changes = restatement.revenue_restatement(read_table(spark, path, "fact_order_line"), read_table(spark, path, "dim_date"))
+    return typed(changes, "year int, month int, as_of_month int, lines bigint, revenue decimal(25,2), revenue_change decimal(25,2)")
+
+
+def basket_association_rules(spark: SparkSession, path: str) -> DataFrame:
+    return baskets.basket_association_rules(load_star(spark, path).fact)
+
+
+def product_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return models.product_demand_forecast(load_star(spark, path).fact, _cutoff())
+
+
+def recommendation_backtest(spark: SparkSession, path: str) -> DataFrame:
+    return recommend.recommendation_backtest(load_star(spark, path), int(FORECAST_CUTOFF.replace("-", "")), RECENT_SINCE, TOP_K)
+
+
+def als_product_recommendations(spark: SparkSession, path: str) -> DataFrame:
+    star = load_star(spark, path)
+    return factors.als_product_recommendations(star.fact, star.product, TOP_K)
