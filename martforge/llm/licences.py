@@ -46,8 +46,8 @@ NOTICES = {
     ],
     "all-rights-reserved": ["All rights reserved."],
 }
-#: Lines that a wrapped notice may take.
-NOTICE_LINES = 8
+#: Words that tell where a wrapped notice may start.
+HEAD_WORDS = 4
 #: Many copies of a licence end here, without the advice on how to apply it.
 END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
@@ -114,9 +114,7 @@ def licence_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
     ``licence`` names the known text that the whole document equals in normal
     form, null if none. ``notices`` lists, by name and without repeats, the
     known texts that a line of it equals; known texts of one line may also be
-    wrapped over up to eight.
-    ``known`` has ``licence`` and
-    ``text``; of entries with the same normal form the first by name counts.
+    wrapped, at any width. ``known`` has ``licence`` and ``text``; of entries with the same normal form the first by name counts.
 
     Null and empty texts match nothing. Rows that share a ``doc_id``, null
     included, are parts of one document and share their matches.
@@ -124,12 +122,16 @@ def licence_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
     lines, undated, whole = F.col("lines"), F.col("undated"), F.col("unit.whole")
     forms = normal_lines("text", DATED_COPYRIGHT_LINES).alias("lines"), normal_lines("text").alias("undated")
     digests = known.select("licence", *forms).select("licence", F.explode(F.filter(F.array(lines, undated), lambda form: F.size(form) > 0)).alias("lines"))
-    heads = digests.where(F.size("lines") == 1).select(F.substring_index(F.array_join(lines, " "), " ", 4)).distinct().toArrow().column(0).to_pylist()
+    single = digests.where(F.size("lines") == 1).select(F.split(F.col("lines")[0], " ").alias("words"))
+    heads = single.select(F.array_join(F.slice("words", 1, HEAD_WORDS), " ")).distinct().toArrow().column(0).to_pylist()
+    # A notice takes at most as many lines as it has words.
+    longest = single.agg(F.max(F.size("words"))).first()[0] or 1
     digests = digests.groupBy(digest(lines).alias("digest")).agg(F.min("licence").alias("licence"))
 
     unit = lambda is_whole, value: F.struct(F.lit(is_whole).alias("whole"), value.alias("digest"))
-    starts = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(f"^(?:{'|'.join(heads)})"), i + 1)), F.isnotnull)
-    lengths = F.array(*map(F.lit, range(2, NOTICE_LINES + 1)))
+    begins = lambda i: F.array_join(F.slice(lines, i + 1, HEAD_WORDS), " ").rlike(rf"^(?:{'|'.join(heads)})\b")
+    starts = F.filter(F.transform(lines, lambda line, i: F.when(begins(i), i + 1)), F.isnotnull)
+    lengths = F.sequence(F.lit(2), F.lit(max(longest, 2)))
     wrapped = F.flatten(F.transform(starts, lambda i: F.transform(lengths, lambda n: unit(False, digest(F.slice(lines, i, n))))))
     units = F.concat(F.array(unit(True, digest(lines)), unit(True, digest(undated))), F.transform(lines, lambda line: unit(False, F.sha2(line, 256))), wrapped)
     probes = docs.select("doc_id", *forms).select("doc_id", F.explode(units).alias("unit"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.rownum import with_row_number
+from martforge.llm.row_keys import free_name, with_row_keys
 from martforge.llm.text import WORD
 from martforge.sources.workspace import reliable_checkpoint
 
@@ -99,11 +100,13 @@ def take_mixture(docs: DataFrame, weights: tuple[float, ...], total_share: float
 
     A document comes once however often it is read: a reader takes its text
     ``repetitions`` times, the fraction from the start. Documents of which
-    nothing is taken go. Of rows that share a ``doc_id``, each takes what the
-    largest takes. Columns of ``docs`` named like the new ones are replaced.
+    nothing is taken go. Each row is mixed by itself, also if its id is null
+    or repeated. Columns of ``docs`` named like the new ones, in any case, are
+    replaced.
     """
-    mixed = mixed_documents(docs, weights, total_share, max_epochs, seed).where("taken > 0")
-    taken = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.max("taken").alias("_taken"), F.max(F.col("taken") / F.col("size")).alias("_repetitions"))
-    joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
-    kept = [docs[name] for name in docs.columns if name not in ("taken", "repetitions")]
-    return joined.select(*kept, F.col("_taken").alias("taken"), F.col("_repetitions").alias("repetitions"))
+    keyed, key = with_row_keys(docs)
+    mixed = mixed_documents(keyed.select(F.col(key).alias("doc_id"), "source", "text"), weights, total_share, max_epochs, seed).where("taken > 0")
+    new = {name: free_name(keyed.columns, name) for name in ("taken", "repetitions")}
+    taken = mixed.select(F.col("doc_id").alias(key), F.col("taken").alias(new["taken"]), (F.col("taken") / F.col("size")).alias(new["repetitions"]))
+    kept = [name for name in docs.columns if name.lower() not in new]
+    return keyed.join(taken, key).select(*kept, *[F.col(column).alias(name) for name, column in new.items()])

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.components import connected_components
+from martforge.llm.row_keys import with_row_keys
 from martforge.llm.text import WORD, mix, split_words, text_slices, windows, word_hashes
-from martforge.sources.workspace import reliable_checkpoint, with_row_keys
+from martforge.sources.workspace import reliable_checkpoint
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
@@ -210,7 +211,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Each row is judged by its own text, also if its id is null or repeated.
     Documents without words stay.
     """
-    keyed = with_row_keys(docs, "row_key")
-    classes = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    dropped = reliable_checkpoint(classes.where("doc_id != class_id").select(F.col("doc_id").alias("row_key")))
-    return keyed.join(dropped, "row_key", "left_anti").select(*docs.columns)
+    keyed, key = with_row_keys(docs)
+    classes = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"))
+    dropped = reliable_checkpoint(classes.where("doc_id != class_id").select(F.col("doc_id").alias(key)))
+    return keyed.join(dropped, key, "left_anti").select(*docs.columns)

@@ -3,21 +3,38 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: How a text is cut before byte pairs merge: contractions, words, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space so long that the pattern's search could run out of stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
-def load_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-pair encoding of a rank file: a base64 token and its rank on each line."""
+def token_counter(ranks: bytes) -> Callable[[str], int]:
+    """Counts the tokens of a text by a rank file: a base64 token and its rank on each line."""
+    import tiktoken
+
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={})
+    merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    encode = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+
+    def count(text: str) -> int:
+        tokens, at = 0, 0
+        for run in LONG_SPACE.finditer(text):
+            # By the pattern it is one piece, but for its last character where something follows.
+            piece = run.group() if run.end() == len(text) else run.group()[:-1]
+            whole = tiktoken.Encoding("piece", pat_str="(?s:.+)", mergeable_ranks=merges, special_tokens={})
+            tokens += len(encode(text[at : run.start()])) + len(whole.encode_ordinary(piece))
+            at = run.start() + len(piece)
+        return tokens + len(encode(text[at:]))
+
+    return count
 
 
 def encoded_lengths(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -26,9 +43,9 @@ def encoded_lengths(docs: DataFrame, rank_file: str) -> DataFrame:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks.value)
+        count = token_counter(ranks.value)
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(text.as_py() or "")) for text in batch.column("text")]
+            lengths = [count(text.as_py() or "") for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths, pa.int64())], ["doc_id", "n_tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(counted, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long")

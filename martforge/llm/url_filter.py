@@ -64,7 +64,10 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], listed: Data
         exact = listed.select(F.concat(F.lit("="), "url").alias("key"), F.lit(0).alias("rank"), F.lit("block").alias("verdict"))
         entries = entries.unionByName(exact.where("key is not null").distinct())
 
-    levels = F.sequence(F.lit(1), F.size(F.split("host", r"\.")))
+    # A rule can't fit more of a host than the longest rule has labels.
+    most = max((h.count(".") + 1 for h, _, _ in rules), default=1)
+    dots = F.length("host") - F.length(F.replace("host", F.lit("."), F.lit("")))
+    levels = F.sequence(F.lit(1), F.least(dots + 1, F.lit(most)))
     domains = F.transform(levels, lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
     lengths = sorted({len(p) for _, p, _ in rules})
     starts = F.array_compact(F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in lengths]))

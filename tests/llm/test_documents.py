@@ -1,6 +1,7 @@
 """The document operators against plain Python on small made-up rows."""
 
 import math
+import random
 import re
 import textwrap
 import zlib
@@ -9,9 +10,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from martforge.llm import decontamination
 from martforge.llm.context_tree import score_documents
 from martforge.llm.decontamination import drop_contaminated, find_contamination
-from martforge.llm.licences import TEXTS, known_licences, licence_matches
+from martforge.llm.licences import NOTICES, TEXTS, known_licences, licence_matches
 from martforge.llm.mixture import mixed_documents, take_mixture
 from martforge.llm.quality_classifier import fit_quality, keep_good, quality_scores
 from martforge.llm.repetition import keep_varied, repetition_report
@@ -293,3 +295,83 @@ def test_length_histogram_answers_every_limit(spark):
         assert row["quantile"] == pytest.approx(sum(n <= row.n_tokens for n in lengths) / len(lengths))
     assert truncated_total(histogram, 10) == sum(min(n, 10) for n in lengths)
     assert length_quantile(histogram, 0.5) == 3 and length_quantile(histogram.limit(0), 0.5) is None
+
+
+def _plain_alignment(item, passage):
+    """Smith-Waterman score by its textbook recurrence, as a share of the item's own."""
+    above, best = [0] * (len(passage) + 1), 0
+    for a in item:
+        row = [0]
+        for j, b in enumerate(passage, 1):
+            row.append(max(0, above[j - 1] + (2 if a == b else -1), above[j] - 1, row[-1] - 1))
+        above, best = row, max(best, *row)
+    return best / (2 * len(item))
+
+
+@pytest.mark.parametrize("step", range(3, 9))
+def test_copies_with_every_few_words_changed(spark, step):
+    # Made-up words.
+    item = [f"word{i}" for i in range(60)]
+    copy = [f"other{i}" if i % step == step - 1 else word for i, word in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(["before"] * 70 + copy + ["after"] * 9))], "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")).collect()
+    assert [(row["doc_id"], row["item_id"]) for row in found] == [(1, 5)]
+    assert found[0]["score"] == pytest.approx(_plain_alignment(item, copy))
+
+
+def test_random_edits_against_full_alignment(spark):
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(400)]
+    items = [[draw.choice(words) for _ in range(draw.randint(12, 60))] for _ in range(40)]
+    texts = []
+    for number in range(240):
+        rate, copy = draw.uniform(0.05, 0.4), []
+        for word in items[number % 40]:
+            edit = draw.random() / rate
+            copy += [word] if edit > 1 else [draw.choice(words)] if edit < 0.5 else [] if edit < 0.75 else [word, draw.choice(words)]
+        texts.append([draw.choice(words) for _ in range(30)] + copy + [draw.choice(words) for _ in range(30)])
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    got = {(row["doc_id"], row["item_id"]): row["score"] for row in find_contamination(docs, benchmark).collect()}
+    want = {(i, i % 40): _plain_alignment(items[i % 40], text) for i, text in enumerate(texts)}
+    want = {pair: score for pair, score in want.items() if score >= 0.5}
+    assert got.keys() <= want.keys() and all(got[pair] == pytest.approx(want[pair]) for pair in got)
+    assert len(got) >= 0.95 * len(want) > 100
+
+
+def test_an_everyday_phrase_leads_to_few_alignments(spark, monkeypatch):
+    item = " ".join(["at the end of the day"] + [f"item{i}" for i in range(30)])
+    docs = spark.createDataFrame([(i, " ".join([f"d{i}x{j}" for j in range(40)]) + " at the end of the day") for i in range(200)] + [(500, item)], "doc_id long, text string")
+    counted = spark.sparkContext.accumulator(0)
+    whole = decontamination._aligned
+
+    def aligned(batches):
+        for batch in batches:
+            counted.add(batch.num_rows)
+            yield from whole([batch])
+
+    monkeypatch.setattr(decontamination, "_aligned", aligned)
+    assert [row["doc_id"] for row in find_contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()] == [500]
+    assert counted.value <= 5
+
+
+def test_stages_keep_columns_with_clashing_names(spark):
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = [(7, text, "s", 70, "a", "b"), (7, text + " more", "s", 71, "c", "d"), (None, "another text here", "s", 72, "e", "f"), (9, "three words only", None, 73, "g", "h")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row_key long, _taken string, Taken string")
+    assert sorted(row["row_key"] for row in keep_one_of_each(docs).collect()) in ([70, 72, 73], [71, 72, 73])
+    benchmark = spark.createDataFrame([(1, text)], "item_id long, text string")
+    kept = drop_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns and sorted(row["row_key"] for row in kept.collect()) == [72, 73]
+    mixed = take_mixture(docs, (1,), 1.5, 2.0).collect()
+    assert {row["row_key"] for row in mixed} == {70, 71, 72, 73}
+    for row in mixed:
+        size = len(row["text"].split())
+        assert 0 < row["taken"] <= 2 * size and row["repetitions"] == pytest.approx(row["taken"] / size) and row["_taken"] in "aceg"
+
+
+@pytest.mark.parametrize("width", [12, 30, 70])
+def test_notices_wrapped_at_any_width(spark, width):
+    notice = NOTICES["GPL-3.0"][0]
+    docs = spark.createDataFrame([(1, "A title\n\n" + textwrap.fill(notice, width) + "\nAnd more.")], "doc_id long, text string")
+    assert licence_matches(docs, known_licences(spark)).first()["notices"] == ["GPL-3.0"]
