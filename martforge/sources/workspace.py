@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,16 +36,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` into the shared checkpoint folder: materialised once, lineage cut."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
-
-
-def with_row_keys(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with a column ``key`` that differs in every row, in the order of ``doc_id`` with nulls last.
-
-    It is ``doc_id`` where that is never null or repeated. Else the rows are
-    numbered in a written copy, so that they keep their numbers when read again.
-    """
-    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
-        return docs.withColumn(key, F.col("doc_id"))
-    path = new_run_folder(docs.sparkSession, "row-keys")
-    docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
