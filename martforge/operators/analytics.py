@@ -205,3 +205,55 @@ def basket_size_distribution(fact: DataFrame) -> DataFrame:
     )
     total = sizes.agg(F.sum("baskets")).scalar()
     return sizes.select("basket_lines", "baskets", "units", "revenue", pct_of_count("baskets", total).alias("basket_share_pct"))
+
+
+def revenue_growth_drivers(star: Star) -> DataFrame:
+    """Each month's change in revenue, split into volume, prices, and products that are new or gone.
+
+    Columns: year, month, revenue, revenue_change, volume_effect,
+    price_effect and range_effect. A month is compared with the latest
+    earlier one that has lines. Products with units in both months are
+    compared at the earlier revenue per unit; the revenue of all others is
+    the range effect. The effects add up to the change, which is NULL in the
+    first month.
+
+    A product's month is also the base of the month that follows, so both
+    sides of the comparison come from one sum per product and month.
+    """
+    lines = star.fact.where("net_amount is not null").join(star.date.select("date_key", "year", "month"), "date_key")
+    sums = lines.groupBy("product_key", "year", "month").agg(F.sum("quantity").alias("units"), F.sum("net_amount").alias("revenue"))
+    sums = reliable_checkpoint(sums)
+    # At most one row for each month of the calendar.
+    months = sums.select("year", "month").distinct()
+    following = F.lead(F.struct("year", "month")).over(Window.orderBy("year", "month"))
+    later = months.withColumn("next", following).where("next is not null")
+    none = [F.lit(None).cast("bigint").alias("u0"), F.lit(None).cast(SUM_TYPE).alias("r0")]
+    now = sums.select("product_key", "year", "month", F.col("units").alias("u1"), F.col("revenue").alias("r1"), *none)
+    base = sums.join(F.broadcast(later), ["year", "month"]).select(
+        "product_key", "next.year", "next.month", F.lit(None).cast("bigint").alias("u1"), F.lit(None).cast(SUM_TYPE).alias("r1"), F.col("units").alias("u0"), F.col("revenue").alias("r0")
+    )
+    u1, r1, u0, r0 = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("u1", "r1", "u0", "r0"))
+    both = now.unionByName(base).groupBy("year", "month", "product_key").agg(u1, r1, u0, r0)
+    comparable = (F.col("u0") > 0) & (F.col("u1") > 0)
+    price = F.col("r0").cast("double") / F.col("u0")
+    volume = F.sum(F.when(comparable, (F.col("u1") - F.col("u0")) * price))
+    prices = F.sum(F.when(comparable, F.col("r1").cast("double") - F.col("u1") * price))
+    totals = both.groupBy("year", "month").agg(
+        F.sum("r1").alias("revenue"),
+        F.sum(F.col("r1") - F.col("r0")).alias("change"),
+        F.coalesce(volume, F.lit(0.0)).alias("volume"),
+        F.coalesce(prices, F.lit(0.0)).alias("price"),
+        F.coalesce(F.sum(F.when(~comparable, F.col("r1") - F.col("r0"))), F.lit(0)).alias("range"),
+    )
+    first = F.struct("year", "month") == F.min(F.struct("year", "month")).over(Window.partitionBy())
+    later_only = lambda column: F.when(~F.col("first"), column)
+    shown = lambda name: F.when(F.abs(name) < 0.001, F.lit(0.0)).otherwise(F.col(name))
+    return totals.withColumn("first", first).select(
+        "year",
+        "month",
+        F.col("revenue").cast(SUM_TYPE).alias("revenue"),
+        later_only(F.col("change")).cast(SUM_TYPE).alias("revenue_change"),
+        later_only(shown("volume")).alias("volume_effect"),
+        later_only(shown("price")).alias("price_effect"),
+        later_only(F.col("range")).cast(SUM_TYPE).alias("range_effect"),
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.operators import kpis, windows
+from martforge.sources.workspace import reliable_checkpoint
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -68,3 +69,31 @@ def approx_top_products(fact: DataFrame, n: int = 20) -> DataFrame:
     """
     units = fact.groupBy("product_key").agg(F.sum("quantity").cast("double").alias("units"))
     return units.orderBy(F.col("units").desc(), F.col("product_key").asc()).limit(n)
+
+
+#: Entries of a Theta sketch, as a power of two. The standard error of a union is one in 181, that of an overlap about as
+#: much of the union.
+THETA_BITS = 15
+
+
+def category_audience_overlap(fact: DataFrame, category: DataFrame, bits: int = THETA_BITS) -> DataFrame:
+    """Customers that two categories have between them, and in common, for every pair of category names.
+
+    Columns: category_name (the first by code points), other_category,
+    customers_either and customers_both. Theta sketches can be intersected, so
+    one pass over the lines serves all pairs, however many customers there are.
+    """
+    names = category.select("category_key", "category_name").distinct()
+    # Few rows for each category and customer reach the join with the names.
+    bought = fact.select("category_key", "customer_key").distinct().join(names, "category_key")
+    sketches = bought.groupBy("category_name").agg(F.theta_sketch_agg("customer_key", bits).alias("audience"))
+    sketches = reliable_checkpoint(sketches)
+    others = sketches.select(F.col("category_name").alias("other_category"), F.col("audience").alias("other"))
+    # One row for each pair of categories.
+    pairs = sketches.join(others, F.col("category_name") < F.col("other_category"))
+    return pairs.select(
+        "category_name",
+        "other_category",
+        F.theta_sketch_estimate(F.theta_union("audience", "other", bits)).cast("double").alias("customers_either"),
+        F.theta_sketch_estimate(F.theta_intersection("audience", "other")).cast("double").alias("customers_both"),
+    )

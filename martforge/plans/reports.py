@@ -20,6 +20,7 @@ from martforge.operators import (
     factors,
     graph,
     joins,
+    journeys,
     kpis,
     leaderboards,
     models,
@@ -404,3 +405,20 @@ def recommendation_backtest(spark: SparkSession, path: str) -> DataFrame:
 def als_product_recommendations(spark: SparkSession, path: str) -> DataFrame:
     star = load_star(spark, path)
     return factors.als_product_recommendations(star.fact, star.product, TOP_K)
+
+
+def time_to_second_purchase(spark: SparkSession, path: str) -> DataFrame:
+    return journeys.time_to_second_purchase(kpis.customer_purchase_dates(load_star(spark, path)))
+
+
+def frequent_purchase_sequences(spark: SparkSession, path: str) -> DataFrame:
+    return journeys.frequent_purchase_sequences(load_star(spark, path).fact)
+
+
+def category_audience_overlap(spark: SparkSession, path: str) -> DataFrame:
+    star = load_star(spark, path)
+    return approx.category_audience_overlap(star.fact, star.category)
+
+
+def revenue_growth_drivers(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.revenue_growth_drivers(load_star(spark, path))
