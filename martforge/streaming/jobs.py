@@ -23,6 +23,8 @@ from martforge.plans.upsert import FactTable
 from martforge.streaming.versions import LineVersionStore
 
 LATE_AFTER_DAYS = 2
+#: How much later than its hour a row may reach the load monitor.
+MONITOR_WAIT = "1 hour"
 
 
 def daily_revenue_result(store: LineVersionStore) -> DataFrame:
@@ -72,44 +74,38 @@ def start_version_stream(spark: SparkSession, feed: DataFrame, folder: str, chec
     return store, store.start(feed, checkpoint)
 
 
-class HourlyLoadMonitor:
-    """Per arrival hour: raw rows, distinct lines and late rows.
+def hourly_loads(feed: DataFrame, late_after_days: int = LATE_AFTER_DAYS, wait: str = MONITOR_WAIT) -> DataFrame:
+    """window_start, window_end, rows_arrived, distinct_lines and late_rows for each arrival hour that is over.
 
-    Every micro-batch writes its (hour, order_line_key) counts to a partition
-    named by the batch id, so a replayed batch overwrites its own partition
-    and a window is never lost or counted twice; distinct lines are counted
-    across batches when the result is read.
+    Rows are first summed up by hour and line, which drops repeats, then by
+    hour. An hour is over once a row arrives that is later by ``wait``, so
+    Spark's state holds the lines of the last hours only. Rows without an
+    ``order_line_key`` are heartbeats: they move the clock, so that the last
+    hour of a quiet feed is reported too, and count nowhere.
     """
+    delay = F.datediff(utc_date("loaded_at"), key_to_date("date_key"))
+    timed = feed.select("loaded_at", "order_line_key", F.when(delay > late_after_days, 1).otherwise(0).alias("late")).withWatermark("loaded_at", wait)
+    lines = timed.groupBy(F.window("loaded_at", "1 hour").alias("hour"), "order_line_key").agg(
+        F.count("order_line_key").alias("rows"), F.sum("late").alias("late")
+    )
+    hours = lines.groupBy(F.window("hour", "1 hour").alias("hour")).agg(
+        F.sum("rows").alias("rows_arrived"), F.count("order_line_key").alias("distinct_lines"), F.sum("late").alias("late_rows")
+    )
+    return hours.where("rows_arrived > 0").select("hour.start", "hour.end", "rows_arrived", "distinct_lines", "late_rows").toDF(
+        "window_start", "window_end", "rows_arrived", "distinct_lines", "late_rows"
+    )
 
-    def __init__(self, spark: SparkSession, folder: str, late_after_days: int = LATE_AFTER_DAYS):
-        self.spark = spark
-        self.path = os.path.join(folder, "hour_line_counts")
-        self.late_after_days = late_after_days
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        delay = F.datediff(utc_date("loaded_at"), key_to_date("date_key"))
-        late = F.when(delay > self.late_after_days, 1).otherwise(0)
-        counts = (
-            batch.select(F.window("loaded_at", "1 hour").alias("w"), "order_line_key", late.alias("_late"))
-            .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "order_line_key")
-            .agg(F.count("*").alias("rows"), F.sum("_late").alias("late"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        )
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path)
-
-    def start(self, feed: DataFrame, checkpoint: str):
-        return (
-            feed.writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-
-    def result(self) -> DataFrame:
-        """window_start, window_end, rows_arrived, distinct_lines, late_rows."""
-        c = self.spark.read.parquet(self.path)
-        return c.groupBy("window_start", "window_end").agg(
-            F.sum("rows").cast("bigint").alias("rows_arrived"),
-            F.countDistinct("order_line_key").alias("distinct_lines"),
-            F.sum("late").cast("bigint").alias("late_rows"),
-        )
+
+def start_load_monitor(feed: DataFrame, folder: str, checkpoint: str):
+    """Append each hour of ``feed`` to the Parquet files in ``folder`` once it is over.
+
+    Spark commits the files with the stream's progress: a restart from
+    ``checkpoint`` neither loses nor repeats an hour for readers of ``folder``.
+    """
+    return (
+        hourly_loads(feed).writeStream.format("parquet").outputMode("append")
+        .option("path", folder)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
