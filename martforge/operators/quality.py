@@ -26,6 +26,7 @@ from martforge.schema import (
     TEXT_LENGTHS,
     Star,
 )
+from martforge.sources.workspace import reliable_checkpoint
 
 LATE_AFTER_DAYS = 2
 COST_RATIO = "0.6"
@@ -241,7 +242,8 @@ def calendar_audit(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     ``status`` is ``missing``, ``different`` or ``same``. Keys that are no
     real dates do not widen the span.
     """
-    lines = fact.groupBy("date_key").agg(F.count("*").alias("order_lines"))
+    # One row for each date; both the span and the result need them.
+    lines = reliable_checkpoint(fact.groupBy("date_key").agg(F.count("*").alias("order_lines")))
     first, last = lines.agg(F.min(key_to_date("date_key")), F.max(key_to_date("date_key"))).first()
     days = date_dimension(fact.sparkSession, first or "2000-01-01", (last - first).days + 1 if first else 0)
     stored = calendar.select("date_key", F.struct(*days.columns[1:]).alias("_stored"))

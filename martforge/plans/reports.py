@@ -32,8 +32,8 @@ from martforge.operators import (
 )
 from martforge.plans import build, marts
 from martforge.sources.star import load_star, read_table
-from martforge.sources.workspace import checkpoint_root, new_run_folder
-from martforge.schema import PRIMARY_KEYS
+from martforge.sources.workspace import checkpoint_root, new_run_folder, reliable_checkpoint
+from martforge.schema import PRIMARY_KEYS, Star
 
 # Parameters of the recommendation reports.
 ANCHOR = 11
@@ -166,16 +166,27 @@ def strict_star_join(spark: SparkSession, path: str) -> DataFrame:
     return joins.strict_star_join(load_star(spark, path))
 
 
+def _read_once(star: Star) -> Star:
+    """The star with the few columns of the current fact that recommendations use, written out: several branches read them."""
+    columns = ("customer_key", "product_key", "category_key", "date_key", "quantity", "net_amount", "profit_amount")
+    return star.with_fact(reliable_checkpoint(star.fact.select(*columns)))
+
+
+def _bought_once(spark: SparkSession, path: str) -> DataFrame:
+    """Who bought which product when, on current lines, written out: anchors and other products are read apart."""
+    return reliable_checkpoint(load_star(spark, path).fact.select("customer_key", "product_key", "date_key"))
+
+
 def anchor_category(spark: SparkSession, path: str) -> DataFrame:
     return recommend.anchor_category(load_star(spark, path), ANCHOR)
 
 
 def cross_sell(spark: SparkSession, path: str) -> DataFrame:
-    return recommend.cross_sell(load_star(spark, path).fact, ANCHOR)
+    return recommend.cross_sell(_bought_once(spark, path), ANCHOR)
 
 
 def cross_sell_lookback(spark: SparkSession, path: str) -> DataFrame:
-    return recommend.cross_sell_lookback(load_star(spark, path).fact, ANCHOR, LOOKBACK_AS_OF, LOOKBACK_MONTHS)
+    return recommend.cross_sell_lookback(_bought_once(spark, path), ANCHOR, LOOKBACK_AS_OF, LOOKBACK_MONTHS)
 
 
 def product_metrics(spark: SparkSession, path: str) -> DataFrame:
@@ -183,11 +194,11 @@ def product_metrics(spark: SparkSession, path: str) -> DataFrame:
 
 
 def recommendation_scores(spark: SparkSession, path: str) -> DataFrame:
-    return recommend.recommendation_scores(load_star(spark, path), ANCHOR, RECENT_SINCE)
+    return recommend.recommendation_scores(_read_once(load_star(spark, path)), ANCHOR, RECENT_SINCE)
 
 
 def recommend_products(spark: SparkSession, path: str) -> DataFrame:
-    return recommend.recommend_products(load_star(spark, path), ANCHOR, RECENT_SINCE, TOP_K)
+    return recommend.recommend_products(_read_once(load_star(spark, path)), ANCHOR, RECENT_SINCE, TOP_K)
 
 
 def recommend_for_anchors(spark: SparkSession, path: str) -> DataFrame:

@@ -1,9 +1,31 @@
 """Reports that need the fact for several results read it once."""
 
+import pytest
+
+from martforge.operators import quality
 from martforge.plans import reports
+from martforge.sources.workspace import reliable_checkpoint
+
+
+def _fact_scans(frame):
+    plan = frame._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if "Relation" in line and "order_line_key" in line]
 
 
 def test_foreign_key_check_reads_the_fact_once(spark, sf0001):
-    plan = reports.foreign_key_violations(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
-    scans = [line for line in plan.splitlines() if "Relation" in line and "order_line_key" in line]
-    assert len(scans) == 1
+    assert len(_fact_scans(reports.foreign_key_violations(spark, sf0001))) == 1
+
+
+@pytest.mark.parametrize("name", ["line_financials", "price_order_lines"])
+def test_priced_lines_read_the_fact_once(spark, sf0001, name):
+    assert len(_fact_scans(getattr(reports, name)(spark, sf0001))) == 1
+
+
+@pytest.mark.parametrize("name", ["cross_sell", "cross_sell_lookback", "recommendation_scores", "recommend_products", "calendar_audit"])
+def test_reports_with_several_branches_write_the_lines_they_need_once(spark, sf0001, name, monkeypatch):
+    written = []
+    for module in (reports, quality):
+        monkeypatch.setattr(module, "reliable_checkpoint", lambda frame: written.append(frame) or reliable_checkpoint(frame))
+    result = getattr(reports, name)(spark, sf0001)
+    assert [len(_fact_scans(frame)) for frame in written] == [1]
+    assert _fact_scans(result) == []
