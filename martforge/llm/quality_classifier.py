@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 from martforge.llm.text import text_slices
 from martforge.llm.url_filter import bloom_filter, possible_hits
 
-#: Features are byte n-grams of these lengths, hashed into SLOTS slots. The first slot is kept for texts in which
-#: over a tenth of the words repeat the word before.
+#: Features are byte n-grams of these lengths, and n-grams of the signs "this word repeats the word before", hashed into
+#: SLOTS slots.
 LENGTHS = (1, 2, 3, 4)
+SIGNS = 12
 SLOTS = 1 << 16
 #: Most labelled texts, of both classes together, that the support vector machine is fitted to.
 FIT_ROWS = 6000
 
 
+def _slot(grams: np.ndarray, n: int) -> np.ndarray:
+    return (grams * np.uint32(2654435761) + np.uint32(n * 40503)) >> np.uint32(16)
+
+
 def present_slots(text: bytes, flags: np.ndarray) -> np.ndarray:
     """The slots of all n-grams of ``text``, each once. ``flags`` is all false before and after."""
-    words = text.split()
-    repeats = sum(map(eq, words, words[1:]))
     data = np.frombuffer(text, np.uint8).astype(np.uint32)
     gram = np.zeros(len(data), np.uint32)
     for n in range(1, max(LENGTHS) + 1):
@@ -33,8 +36,12 @@ def present_slots(text: bytes, flags: np.ndarray) -> np.ndarray:
             break
         gram = (gram[: len(data) - n + 1] << np.uint32(8)) | data[n - 1 :]
         if n in LENGTHS:
-            flags[(gram * np.uint32(2654435761) + np.uint32(n * 40503)) >> np.uint32(16)] = True
-    flags[0] = 10 * repeats > len(words)
+            flags[_slot(gram, n)] = True
+    words = text.split()
+    signs = np.fromiter(map(eq, words, words[1:]), np.uint32)
+    if len(signs) >= SIGNS:
+        gram = sum(signs[i : len(signs) - SIGNS + 1 + i] << np.uint32(i) for i in range(SIGNS))
+        flags[_slot(gram, SIGNS)] = True
     slots = np.flatnonzero(flags)
     flags[slots] = False
     return slots
