@@ -8,6 +8,7 @@ columns are cast to their published types.
 
 from __future__ import annotations
 
+import datetime as dt
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from martforge.operators import (
     warehouse,
     windows,
 )
-from martforge.plans import build, marts
+from martforge.plans import build, marts, retention
 from martforge.sources.star import load_star, read_table
 from martforge.sources.workspace import checkpoint_root, new_run_folder, reliable_checkpoint
 from martforge.schema import PRIMARY_KEYS, Star
@@ -365,12 +366,23 @@ def star_reset(spark: SparkSession, path: str) -> DataFrame:
     return build.reset_warehouse(spark, database, drop=False)
 
 
+RETAINED_SINCE = dt.date(2023, 1, 1)
+
+
+def customer_data_retention(spark: SparkSession, path: str) -> DataFrame:
+    """Store the customers in a fresh database, erase long-inactive persons there, and return the stored table."""
+    star = load_star(spark, path)
+    table = f"`{_fresh_database(spark, 'retention')}`.`dim_customer`"
+    folder = new_run_folder(spark, "customers")
+    star.customer.write.option("path", f"{folder}/loaded").saveAsTable(table)
+    retention.enforce_retention(table, star.fact, RETAINED_SINCE, f"{folder}/retained")
+    return spark.table(table)
+
+
 FORECAST_CUTOFF = "2024-07-01"
 
 
 def _cutoff():
-    import datetime as dt
-
     return dt.date.fromisoformat(FORECAST_CUTOFF)
 
 
