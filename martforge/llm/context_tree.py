@@ -28,8 +28,12 @@ from martforge.sources.workspace import checkpoint_root
 DEPTH = 5
 #: Text bytes of one chunk. Longer texts make a chunk of their own.
 CHUNK_BYTES = 6 << 20
+#: Bytes whose runs are worked on at once.
+SLICE_BYTES = 1 << 20
 #: Parts that the context tree, and the word counts, are dealt into.
 TREE_PARTS, WORD_PARTS = 256, 64
+#: Chunks, and requests for keys, in one row group of the files between the steps.
+GROUP_CHUNKS, GROUP_REQUESTS = 2, 1 << 10
 
 U = np.uint64
 END = b"\n"
@@ -48,7 +52,8 @@ def byte_runs(data: np.ndarray) -> np.ndarray:
     count = len(data) - DEPTH
     runs = np.zeros(max(count, 0), U)
     for back in [*range(1, DEPTH + 1), 0]:
-        runs = (runs << U(8)) | data[DEPTH - back : len(data) - back]
+        runs <<= U(8)
+        runs |= data[DEPTH - back : len(data) - back]
     return runs
 
 
@@ -79,13 +84,24 @@ class Chunk:
         self.texts = len(lengths)
         ends = np.cumsum(lengths + DEPTH + 1)
         self.starts = ends - lengths - 1
-        self.text_of_byte = np.repeat(np.arange(self.texts), lengths + 1)
+        self.text_of_byte = np.repeat(np.arange(self.texts, dtype=np.int32), lengths + 1)
         scored = np.ones(len(self.data), bool)
         scored[(self.starts[:, None] - np.arange(1, DEPTH + 1)).ravel()] = False
         self.scored = scored
 
-    def runs(self) -> np.ndarray:
-        return byte_runs(self.data)[self.scored[DEPTH:]]
+    def runs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The runs in order, and the text each is in, some bytes at a time."""
+        done = 0
+        for start in range(DEPTH, len(self.data), SLICE_BYTES):
+            some = slice(start, start + SLICE_BYTES)
+            runs = byte_runs(self.data[start - DEPTH : some.stop])[self.scored[some]]
+            yield runs, self.text_of_byte[done : done + len(runs)]
+            done += len(runs)
+
+    def distinct_runs(self, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct runs in order, and how often each occurs in the training texts."""
+        found = [_distinct_runs(runs, training[texts]) for runs, texts in self.runs()]
+        return _counted(*(np.concatenate(column) for column in zip(*found)))
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """A hash of each word and of each text's end, and the text it is in."""
@@ -94,16 +110,15 @@ class Chunk:
         ends = np.flatnonzero(gap & np.r_[False, ~gap[:-1]])
         with np.errstate(over="ignore"):
             hashes = np.zeros(len(starts), U)
-            values = _BYTE_VALUES[self.data]
             left = ends - starts
             for i in range(int(left.max(initial=0))):
                 some = np.flatnonzero(left > i) if i else slice(None)
                 if i == 48:  # the few longer words, one by one
                     for j in np.flatnonzero(left > i):
-                        for value in values[starts[j] + i : ends[j]]:
+                        for value in _BYTE_VALUES[self.data[starts[j] + i : ends[j]]]:
                             hashes[j] = hashes[j] * _BASE + value
                     break
-                hashes[some] = hashes[some] * _BASE + values[starts[some] + i]
+                hashes[some] = hashes[some] * _BASE + _BYTE_VALUES[self.data[starts[some] + i]]
             hashes = np.maximum(mix(hashes), U(2))
         texts = np.searchsorted(self.starts, starts, side="right") - 1
         return np.r_[hashes, np.full(self.texts, _END_KEY)], np.r_[texts, np.arange(self.texts)]
@@ -135,10 +150,15 @@ def _counted(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _distinct_runs(runs: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """As :func:`_counted` for runs and a flag, by sorting plain numbers: a run has 48 bits, so the flag fits in."""
-    tagged = np.sort((runs << U(1)) | training.astype(U))
-    keys = tagged >> U(1)
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    return keys[starts], np.add.reduceat((tagged & U(1)).astype(np.int64), starts) if len(keys) else np.zeros(0, np.int64)
+    tagged = runs << U(1)
+    tagged |= training
+    tagged.sort()
+    if not len(tagged):
+        return tagged, np.zeros(0, np.int64)
+    flags = (tagged & U(1)).astype(np.uint8)
+    tagged >>= U(1)
+    starts = np.flatnonzero(np.r_[True, tagged[1:] != tagged[:-1]])
+    return tagged[starts], np.add.reduceat(flags, starts, dtype=np.int64)
 
 
 def _dealt(keys: np.ndarray, parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -167,7 +187,7 @@ def _asked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for keys, counts, part_of, sign in (
             (*_counted(words, training[texts].astype(np.int64)), word_part, -1),
-            (*_distinct_runs(chunk.runs(), training[chunk.text_of_byte]), tree_part, 1),
+            (*chunk.distinct_runs(training), tree_part, 1),
         ):
             for part, at in _dealt(keys, part_of(keys)):
                 rows.append((number, sign * (part + 1), packed(keys[at]), packed(counts[at].astype(np.uint32))))
@@ -362,15 +382,16 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     spark, folder = docs.sparkSession, f"{checkpoint_root(docs.sparkSession)}/context-tree/{uuid.uuid4().hex}"
 
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+    def stored(frame: DataFrame, name: str, rows: int) -> DataFrame:
+        # Writers and readers hold a whole row group, so its rows are limited, whatever a file grows to.
+        frame.write.options(**{"compression": "zstd", "parquet.block.row.count.limit": rows}).parquet(f"{folder}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
     rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-    chunks = stored(rows.mapInArrow(_chunks, f"chunk long, doc_ids array<{kind}>, training array<boolean>, lengths array<long>, data binary"), "chunks")
-    asked = stored(chunks.mapInArrow(_asked, ASKED), "asked")
+    chunks = stored(rows.mapInArrow(_chunks, f"chunk long, doc_ids array<{kind}>, training array<boolean>, lengths array<long>, data binary"), "chunks", GROUP_CHUNKS)
+    asked = stored(chunks.mapInArrow(_asked, ASKED), "asked", GROUP_REQUESTS)
     by_part = asked.select("part", "keys", "counts").repartition("part").sortWithinPartitions("part")
-    parts = stored(by_part.mapInArrow(_sums, "part long, keys binary, counts binary, total long, kinds long"), "parts")
+    parts = stored(by_part.mapInArrow(_sums, "part long, keys binary, counts binary, total long, kinds long"), "parts", 1)
     tokens, kinds = (x or 0 for x in parts.where("part < 0").agg(F.sum("total"), F.sum("kinds")).first())
     top = spark.sparkContext.broadcast(top_levels(parts.where("part > 0")))
 
@@ -393,20 +414,24 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (_, ids, chunk, _), given in zip(_open_chunks([batch]), batch.column("answers")):
+            for (_, ids, chunk, training), given in zip(_open_chunks([batch]), batch.column("answers")):
                 values = {x["part"].as_py(): unpacked(x["values"], np.float32) for x in given.values}
 
-                def lookup(keys: np.ndarray, part_of, sign: int) -> np.ndarray:
-                    distinct = np.sort(keys)
-                    distinct = distinct[np.r_[True, distinct[1:] != distinct[:-1]]]
-                    held = np.empty(len(distinct), np.float32)
+                def held(distinct: np.ndarray, part_of, sign: int) -> np.ndarray:
+                    found = np.empty(len(distinct), np.float32)
                     for part, at in _dealt(distinct, part_of(distinct)):
-                        held[at] = values[sign * (part + 1)]
-                    return held[Lookup(distinct)(keys)]
+                        found[at] = values[sign * (part + 1)]
+                    return found
 
                 words, texts = chunk.words()
-                found = lookup(words, word_part, -1)
-                bits = np.bincount(chunk.text_of_byte, lookup(chunk.runs(), tree_part, 1), chunk.texts)
+                distinct = np.unique(words)
+                found = held(distinct, word_part, -1)[Lookup(distinct)(words)]
+                distinct, _ = chunk.distinct_runs(training)
+                place, known, bits = Lookup(distinct), held(distinct, tree_part, 1), np.zeros(chunk.texts)
+                for runs, of in chunk.runs():
+                    first = int(of[0]) if len(of) else 0
+                    sums = np.bincount(of - first, known[place(runs)])
+                    bits[first : first + len(sums)] += sums
                 n_tokens = np.bincount(texts, minlength=chunk.texts)
                 columns = {
                     "doc_id": ids,

@@ -6,12 +6,13 @@ import re
 import textwrap
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from martforge.llm import decontamination
-from martforge.llm.context_tree import score_documents
+from martforge.llm.context_tree import GROUP_CHUNKS, score_documents
 from martforge.llm.decontamination import drop_contaminated, find_contamination
 from martforge.llm.licences import NOTICES, TEXTS, known_licences, licence_matches
 from martforge.llm.mixture import mixed_documents, take_mixture
@@ -19,6 +20,7 @@ from martforge.llm.quality_classifier import fit_quality, keep_good, quality_sco
 from martforge.llm.repetition import keep_varied, repetition_report
 from martforge.llm.similarity_join import keep_one_of_each, near_duplicates
 from martforge.llm.token_lengths import length_histogram, length_quantile, truncated_total
+from martforge.sources.workspace import checkpoint_root
 
 VOCABULARY = [a + b for a in "ba ce di fo gu ha je ki lo mu".split() for b in "ran sel tim vox nub pek".split()]
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -238,6 +240,23 @@ def test_language_scores(spark, docs, texts, nothing):
     assert unlearned.score == pytest.approx(10 * 8 * math.log10(0.5)) and unlearned.n_known == 0
 
 
+def test_language_scores_store_few_chunks_in_a_row_group(spark):
+    import pyarrow.parquet as pq
+
+    setting, root = "spark.sql.execution.arrow.maxRecordsPerBatch", Path(checkpoint_root(spark)) / "context-tree"
+    rows, before = [(i, " ".join(prose(i, 20))) for i in range(7)], set(root.glob("*"))
+    records = spark.conf.get(setting)
+    spark.conf.set(setting, 1)  # each text is a chunk then
+    try:
+        scores = score_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), F.lit(True)).collect()
+    finally:
+        spark.conf.set(setting, records)
+    (folder,) = set(root.glob("*")) - before
+    (file,) = (pq.ParquetFile(path).metadata for path in folder.glob("chunks/*.parquet"))
+    assert len(scores) == file.num_rows == 7
+    assert max(file.row_group(i).num_rows for i in range(file.num_row_groups)) <= GROUP_CHUNKS
+
+
 def test_next_byte_probabilities_sum_to_one():
     import numpy as np
 
