@@ -22,7 +22,7 @@ from operator import add
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.llm.text import text_slices
@@ -198,7 +198,7 @@ def align(left: list[Part], right: list[Part], total: Callable[[int, int], int]
 def merged_wrapper(left: Part, right: Part) -> Part:
     """The wrapper of the pages of both.
 
-    Rare parts go, so it has at most ``RARE`` times as many as a page has on average.
+    Rare parts go, so it has at most ``RARE`` times as many as a page has on average. :func:`counted_slots` covers what they say.
     """
 
     def trim(part: Part) -> None:
@@ -425,6 +425,46 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     return parts.groupBy("host", "part").applyInArrow(_merged, kind).groupBy("host").applyInArrow(_merged, kind)
 
 
+def _slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The slots of a slice of pages by host and path: once for each text in them, and once with no text for all."""
+    for batch in text_slices(batches, "html"):
+        found: dict[tuple[str, str, int | None], list[int]] = {}
+
+        def visit(block: Block, path: str) -> None:
+            if path and block.only is not None:
+                for text in (None, block.only):
+                    slot = found.setdefault((host, path, text), [0, 0, 0])
+                    if (path, text) not in seen:
+                        seen.add((path, text))
+                        slot[0] += 1
+                    slot[1] += block.chars
+                    slot[2] += block.link_chars
+            for part in block.inner():
+                if part.full:
+                    visit(part, f"{path}/{part.name}")
+
+        for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
+            seen: set[tuple[str, int | None]] = set()
+            visit(page_blocks(html.as_py() or ""), "")
+        rows = [(*key, *sums) for key, sums in found.items()]
+        if rows:
+            kinds = (pa.string(), pa.string(), *[pa.int64()] * 4)
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["host", "path", "said", "pages", "chars", "link_chars"])
+
+
+def counted_slots(pages: DataFrame) -> DataFrame:
+    """``host`` and its ``slots``, dull ones as for :func:`dull_slots`, counted over all its ``pages`` (``host``, ``html``) by path.
+
+    This finds those in rare parts too, which leave the wrapper.
+    """
+    slots = pages.select("host", "html").mapInArrow(_slots, "host string, path string, said long, pages long, chars long, link_chars long")
+    sums = slots.groupBy("host", "path", "said").agg(*(F.sum(name).alias(name) for name in ("pages", "chars", "link_chars")))
+    having = F.max(F.when(F.col("said").isNull(), F.col("pages"))).over(Window.partitionBy("host", "path"))
+    often = sums.where("said is null or pages >= 3").withColumn("having", having)
+    dull = often.where("if(said is null, 2 * link_chars > chars, 5 * pages >= 4 * having)")
+    return dull.groupBy("host").agg(F.collect_list(F.struct("path", "said")).alias("slots"))
+
+
 def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
@@ -435,21 +475,24 @@ def main_texts(pages: DataFrame) -> DataFrame:
     without a host, share a wrapper. Repeated rows are extracted each.
     """
     hosted = pages.select("page_id", "url", "html", url_parts("url")[0].alias("host"))
-    wrappers = host_wrappers(hosted).select(F.col("host").alias("of"), "wrapper")
+    known_hosts = host_wrappers(hosted).join(counted_slots(hosted), "host", "left").select(F.col("host").alias("of"), "wrapper", "slots")
+    # A shuffle of its own tells Spark how small this is, so that pages of a large host need not meet in one task.
+    wrappers = known_hosts.repartition("wrapper")
 
     def extracted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, set[tuple[str, int | None]]] = {}
         for batch in text_slices(batches, "html"):
             texts = []
-            for html, wrapper in zip(batch.column("html"), batch.column("wrapper")):
-                key = wrapper.as_py()
+            for host, html, wrapper, slots in zip(*(batch.column(name) for name in ("of", "html", "wrapper", "slots"))):
+                key = host.as_py()
                 if key not in known:
                     known.clear()  # rows come by host
-                    known[key] = dull_slots(Part.load(json.loads(key)))
+                    counted = {(slot["path"], slot["said"]) for slot in slots.as_py() or []}
+                    known[key] = dull_slots(Part.load(json.loads(wrapper.as_py()))) | counted
                 texts.append(main_text(page_blocks(html.as_py() or ""), known[key]))
             columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(x) for x in texts], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    joined = hosted.join(wrappers, hosted["host"] == F.col("of")).select("page_id", "url", "html", "wrapper")
+    joined = hosted.join(wrappers, hosted["host"] == F.col("of")).select("page_id", "url", "html", "of", "wrapper", "slots")
     return joined.mapInArrow(extracted, f"page_id {kind}, url string, text string, n_chars long")

@@ -103,6 +103,12 @@ def test_marked_parts_that_say_the_same_everywhere(spark):
     assert found == [f"A long enough story about number {i}" for i in range(4)] + ["One article that was copied"] * 4
 
 
+def test_notices_on_few_pages_of_a_large_host(spark):
+    notice = "<section><p>We are closed on Monday</p></section>"
+    pages = [f"<div><p>A story about number {i}</p></div>{notice if i % 25 == 7 else ''}" for i in range(100)]
+    assert texts_of(spark, [("http://a.org/", html) for html in pages]) == [f"A story about number {i}" for i in range(100)]
+
+
 def test_wrappers_of_very_unlike_pages_stay_small():
     draw = random.Random(3)
 
