@@ -1,9 +1,10 @@
 """Keeping one current version per order line in a persistent fact table.
 
-The table is split into parts by ranges of ``order_line_key``.  A merge reads
-only the parts that the batch touches, keeps the latest version of every key
-among stored and arriving rows, and publishes the new parts at once, so a
-stop at any point loses no stored line.
+The table is split into parts by ranges of ``order_line_key``.  A merge adds
+the batch as a new layer to the parts that it touches and publishes all at
+once, so a stop at any point loses no stored line.  Readers get the latest
+version of every key among the layers.  Only a part with many layers is
+written anew, as one, so a merge costs about what its batch does.
 
 Keeping the latest ``loaded_at`` makes a merge idempotent and independent of
 batch order: re-applying a batch, or applying batches in any split or
@@ -22,6 +23,7 @@ from martforge.sources.snapshots import PART, SnapshotStore
 
 RANGE_SIZE = 10_000_000
 MAX_PARTS = 4_096  # ranges beyond this number share parts
+MAX_LAYERS = 10  # a part with so many is written anew by the next merge that touches it
 LINES = "lines"
 
 
@@ -54,16 +56,19 @@ class FactTable:
 
     def read(self, parts: list[int] | None = None) -> DataFrame:
         """The stored current lines (empty before the first merge)."""
-        return self.store.read(LINES, RAW_DDL["fact_order_line"], parts)
+        return current_lines(self.store.read(LINES, RAW_DDL["fact_order_line"], parts))
 
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch of line versions."""
         arriving = line_versions(batch)
         touched = parts_of(arriving, line_part(self.range_size))
         if touched:
-            merged = current_lines(arriving.unionByName(self.read(touched)))
-            folder = self.store.write_parts(by_key_range(merged, self.range_size))
-            self.store.publish({LINES: (folder, touched)})
+            layers = self.store.layers(LINES)
+            full = [part for part in touched if layers[part] >= MAX_LAYERS]
+            if full:
+                arriving = current_lines(arriving.unionByName(self.read(full)))
+            folder = self.store.write_parts(by_key_range(arriving, self.range_size))
+            self.store.publish({LINES: (folder, full)})
 
 
 def feed_between(feed: DataFrame, after, up_to) -> DataFrame:

@@ -5,7 +5,7 @@ and then a manifest, which names the folder of each part of each table.
 Readers follow the newest complete manifest.  A stop at any point leaves the
 last snapshot as it was, and a rerun writes the change again.
 
-The number of parts is the caller's to bound: a manifest has one row per part
+A part may lie in several folders, which are read together.  The number of parts is the caller's to bound: a manifest has one row per part
 and is read by the driver.  A store takes one writer at a time.  Folders of
 earlier snapshots stay, for readers that still use them.
 """
@@ -13,6 +13,7 @@ earlier snapshots stay, for readers that still use them.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,10 @@ class SnapshotStore:
         """How far the snapshot has come, as its last commit stated it."""
         return next((row.mark for row in self._newest()[1]), None)
 
+    def layers(self, name: str) -> Counter[int]:
+        """The number of folders that hold each part of a table."""
+        return Counter(row.part for row in self._newest()[1] if row.name == name)
+
     def read(self, name: str, schema: str, parts: list[int] | None = None) -> DataFrame:
         """A table of the snapshot, or only the given parts of it; empty if it has none."""
         paths = [
@@ -64,7 +69,8 @@ class SnapshotStore:
         """Make written parts current, all at once.
 
         ``written`` maps a table to its new folder and the parts that this
-        replaces; a replaced part without new rows is gone.
+        replaces; a replaced part without new rows is gone. Other parts keep
+        their former folders beside the new one.
         """
         number, held = self._newest()
         rows = [

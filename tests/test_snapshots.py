@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.versions import current_lines
 from martforge.plans.incremental import DailyRevenueMart
-from martforge.plans.upsert import FactTable
+from martforge.plans.upsert import MAX_LAYERS, FactTable
 from martforge.schema import RAW_DDL
 from martforge.sources.snapshots import SnapshotStore
 from martforge.streaming import jobs
@@ -60,6 +60,18 @@ def test_merge_leaves_other_parts_alone(spark, scratch):
     assert table.read().count() == 3
 
 
+def test_merge_writes_its_batch_and_not_the_part(spark, scratch):
+    table = FactTable(spark, scratch)
+    table.merge(feed(spark, *[line(key, 20240105, "5.00", 0) for key in range(50)]))
+    for minute in range(1, MAX_LAYERS + 2):
+        before = set(table.read().inputFiles())
+        table.merge(feed(spark, line(7, 20240105, "6.00", -minute), line(8, 20240105, f"{minute}.00", minute)))
+        assert before < set(table.read().inputFiles()) or minute == MAX_LAYERS
+        stored = {row.order_line_key: row.net_amount for row in table.read().collect()}
+        assert stored == {key: Decimal(minute if key == 8 else 5) for key in range(50)}
+    assert table.store.layers("lines") == {0: 2}
+
+
 def test_running_totals_between_batches_after_a_stop_and_a_replay(spark, scratch, monkeypatch):
     store = LineVersionStore(spark, scratch, range_size=10)
     first = feed(spark, line(1, 20240105, "5.00", 0), line(2, 20240206, "6.00", 0), line(3, 20240206, None, 0, 2))
