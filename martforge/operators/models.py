@@ -36,19 +36,25 @@ def dated_lines(fact: DataFrame) -> DataFrame:
     ).filter(F.col("order_date").isNotNull())
 
 
-def customer_features(lines: DataFrame, cutoff: dt.date, recent_days: int = 90) -> DataFrame:
-    """Recency, frequency, spend, tenure and recent activity of each customer from lines before ``cutoff``."""
+def customer_days(fact: DataFrame) -> DataFrame:
+    """customer_key, order_date, rev and lines of each customer's purchase days, written out: fitting a model reads them many times."""
+    days = dated_lines(fact).groupBy("customer_key", "order_date").agg(F.sum("rev").alias("rev"), F.count("*").alias("lines"))
+    return reliable_checkpoint(days)
+
+
+def customer_features(days: DataFrame, cutoff: dt.date, recent_days: int = 90) -> DataFrame:
+    """Recency, frequency, spend, tenure and recent activity of each customer from purchase days before ``cutoff``."""
     c = F.lit(cutoff)
-    before = lines.filter(F.col("order_date") < c)
+    before = days.filter(F.col("order_date") < c)
     recent = F.col("order_date") >= F.date_sub(c, recent_days)
     agg = before.groupBy("customer_key").agg(
         F.datediff(c, F.max("order_date")).alias("recency"),
-        F.countDistinct("order_date").alias("frequency"),
+        F.count("*").alias("frequency"),
         F.sum("rev").alias("monetary"),
         F.datediff(c, F.min("order_date")).alias("tenure"),
-        F.countDistinct(F.when(recent, F.col("order_date"))).alias("recent_days"),
+        F.count_if(recent).alias("recent_days"),
         F.sum(F.when(recent, F.col("rev"))).alias("recent_revenue"),
-        F.count("*").alias("lines"),
+        F.sum("lines").alias("lines"),
     )
 
     def log1p(col):
@@ -57,17 +63,17 @@ def customer_features(lines: DataFrame, cutoff: dt.date, recent_days: int = 90)
     return agg.select("customer_key", *[log1p(n[4:]).alias(n) for n in FEATURES])
 
 
-def _horizon(lines: DataFrame, start: dt.date, months: int) -> DataFrame:
+def _horizon(days: DataFrame, start: dt.date, months: int) -> DataFrame:
     end = F.add_months(F.lit(start), months)
-    window = lines.filter((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < end))
+    window = days.filter((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < end))
     return window.groupBy("customer_key").agg(F.sum("rev").alias("future_revenue"), F.lit(1.0).alias("bought"))
 
 
-def _training_set(lines: DataFrame, cutoff: dt.date, months: int) -> DataFrame:
+def _training_set(days: DataFrame, cutoff: dt.date, months: int) -> DataFrame:
     train_cutoff = _months_before(cutoff, months)
-    feats = customer_features(lines, train_cutoff)
-    future = _horizon(lines, train_cutoff, months)
-    return feats.join(future, "customer_key", "left").fillna({"future_revenue": 0.0, "bought": 0.0})
+    feats = customer_features(days, train_cutoff)
+    future = _horizon(days, train_cutoff, months)
+    return reliable_checkpoint(feats.join(future, "customer_key", "left").fillna({"future_revenue": 0.0, "bought": 0.0}))
 
 
 def _months_before(d: dt.date, months: int) -> dt.date:
@@ -81,8 +87,8 @@ def _assembler() -> VectorAssembler:
 
 def repeat_purchase_propensity(fact: DataFrame, cutoff: dt.date, months: int = 6) -> DataFrame:
     """customer_key, propensity in [0, 1] of buying within ``months`` after ``cutoff``."""
-    lines = dated_lines(fact)
-    train = _training_set(lines, cutoff, months)
+    days = customer_days(fact)
+    train = _training_set(days, cutoff, months)
     model = Pipeline(
         stages=[
             _assembler(),
@@ -90,14 +96,14 @@ def repeat_purchase_propensity(fact: DataFrame, cutoff: dt.date, months: int = 6
             LogisticRegression(featuresCol="features", labelCol="bought", regParam=0.01, maxIter=100),
         ]
     ).fit(train)
-    scored = model.transform(customer_features(lines, cutoff))
+    scored = model.transform(customer_features(days, cutoff))
     return scored.select("customer_key", F.round(vector_to_array("probability")[1], 9).alias("propensity"))
 
 
 def clv_forecast(fact: DataFrame, cutoff: dt.date, months: int = 6) -> DataFrame:
     """customer_key, predicted_revenue >= 0 for the ``months`` after ``cutoff``."""
-    lines = dated_lines(fact)
-    train = _training_set(lines, cutoff, months).withColumn(
+    days = customer_days(fact)
+    train = _training_set(days, cutoff, months).withColumn(
         "label", F.log1p(F.greatest(F.col("future_revenue"), F.lit(0.0)))
     )
     model = Pipeline(
@@ -107,7 +113,7 @@ def clv_forecast(fact: DataFrame, cutoff: dt.date, months: int = 6) -> DataFrame
             LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
         ]
     ).fit(train)
-    scored = model.transform(customer_features(lines, cutoff))
+    scored = model.transform(customer_features(days, cutoff))
     return scored.select("customer_key", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_revenue"))
 
 

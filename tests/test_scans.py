@@ -2,7 +2,7 @@
 
 import pytest
 
-from martforge.operators import quality
+from martforge.operators import models, quality
 from martforge.plans import reports
 from martforge.sources.workspace import reliable_checkpoint
 
@@ -29,3 +29,12 @@ def test_reports_with_several_branches_write_the_lines_they_need_once(spark, sf0
     result = getattr(reports, name)(spark, sf0001)
     assert [len(_fact_scans(frame)) for frame in written] == [1]
     assert _fact_scans(result) == []
+
+
+@pytest.mark.parametrize("name", ["repeat_purchase_propensity", "clv_forecast"])
+def test_models_read_the_fact_once_however_often_they_are_fit(spark, sf0001, name, monkeypatch):
+    written = []
+    monkeypatch.setattr(models, "reliable_checkpoint", lambda frame: written.append(frame) or reliable_checkpoint(frame))
+    result = getattr(reports, name)(spark, sf0001)
+    assert sum(len(_fact_scans(frame)) for frame in written) == 1
+    assert _fact_scans(result) == []
