@@ -124,14 +124,14 @@ def customer_kmeans_segments(fact: DataFrame, k: int = 4) -> DataFrame:
     log-scaled before standardising, so the heavy guest account does not
     pull every centre towards it.
     """
-    lines = dated_lines(fact)
-    as_of = lines.agg(F.date_add(F.max("order_date"), 1)).scalar()
-    per = lines.groupBy("customer_key").agg(
+    days = customer_days(fact)
+    as_of = days.agg(F.date_add(F.max("order_date"), 1)).scalar()
+    per = days.groupBy("customer_key").agg(
         F.datediff(as_of, F.max("order_date")).alias("recency_days"),
-        F.countDistinct("order_date").alias("frequency"),
+        F.count("*").alias("frequency"),
         F.sum("rev").cast(SUM_TYPE).alias("monetary"),
     )
-    feats = per.select(
+    feats = reliable_checkpoint(per).select(
         "*",
         F.log1p("recency_days").alias("_r"),
         F.log1p("frequency").alias("_f"),

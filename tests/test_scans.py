@@ -31,7 +31,7 @@ def test_reports_with_several_branches_write_the_lines_they_need_once(spark, sf0
     assert _fact_scans(result) == []
 
 
-@pytest.mark.parametrize("name", ["repeat_purchase_propensity", "clv_forecast"])
+@pytest.mark.parametrize("name", ["repeat_purchase_propensity", "clv_forecast", "customer_kmeans_segments"])
 def test_models_read_the_fact_once_however_often_they_are_fit(spark, sf0001, name, monkeypatch):
     written = []
     monkeypatch.setattr(models, "reliable_checkpoint", lambda frame: written.append(frame) or reliable_checkpoint(frame))
