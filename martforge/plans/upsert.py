@@ -47,6 +47,25 @@ def by_key_range(lines: DataFrame, range_size: int) -> DataFrame:
     return lines.withColumn(PART, line_part(range_size)).repartitionByRange(PART, "order_line_key")
 
 
+def write_layer(store: SnapshotStore, batch: DataFrame, range_size: int) -> tuple[str, list[int]] | None:
+    """Write a batch of line versions as a new layer, to be published; None for an empty batch.
+
+    Returns its folder and the parts that it replaces, which are those with
+    many layers.  Rows are written by the tasks that read them: as lines
+    arrive roughly in the order of their keys, each task writes few parts.
+    """
+    arriving = line_versions(batch)
+    touched = parts_of(arriving, line_part(range_size))
+    if not touched:
+        return None
+    layers = store.layers(LINES)
+    full = [part for part in touched if layers[part] >= MAX_LAYERS]
+    if not full:
+        return store.write_parts(arriving.withColumn(PART, line_part(range_size))), full
+    stored = store.read(LINES, RAW_DDL["fact_order_line"], full)
+    return store.write_parts(by_key_range(current_lines(arriving.unionByName(stored)), range_size)), full
+
+
 class FactTable:
     """A persistent fact table keyed by ``order_line_key`` at ``path``."""
 
@@ -60,15 +79,9 @@ class FactTable:
 
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch of line versions."""
-        arriving = line_versions(batch)
-        touched = parts_of(arriving, line_part(self.range_size))
-        if touched:
-            layers = self.store.layers(LINES)
-            full = [part for part in touched if layers[part] >= MAX_LAYERS]
-            if full:
-                arriving = current_lines(arriving.unionByName(self.read(full)))
-            folder = self.store.write_parts(by_key_range(arriving, self.range_size))
-            self.store.publish({LINES: (folder, full)})
+        layer = write_layer(self.store, batch, self.range_size)
+        if layer:
+            self.store.publish({LINES: layer})
 
 
 def feed_between(feed: DataFrame, after, up_to) -> DataFrame:

@@ -5,7 +5,8 @@ and then a manifest, which names the folder of each part of each table.
 Readers follow the newest complete manifest.  A stop at any point leaves the
 last snapshot as it was, and a rerun writes the change again.
 
-A part may lie in several folders, which are read together.  The number of parts is the caller's to bound: a manifest has one row per part
+A part may lie in several folders, which are read together.  The number of
+parts is the caller's to bound: a manifest has one row per part and folder
 and is read by the driver.  A store takes one writer at a time.  Folders of
 earlier snapshots stay, for readers that still use them.
 """
@@ -62,9 +63,13 @@ class SnapshotStore:
     def write_parts(self, rows: DataFrame) -> str:
         """Write rows by their column ``part`` to a new folder, which no reader sees yet."""
         folder = f"{self.folder}/data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(PART).parquet(folder)
+        rows.write.partitionBy(PART).parquet(folder, compression="zstd")
         return folder
 
+    def parts_in(self, folder: str) -> list[int]:
+        """The parts that a written folder holds."""
+        return [int(path.rsplit("=", 1)[1]) for path in self._matching(f"{folder}/{PART}=*")]
+
     def publish(self, written: dict[str, tuple[str, list[int]]], mark: int | None = None) -> None:
         """Make written parts current, all at once.
 
@@ -79,7 +84,6 @@ class SnapshotStore:
             if row.name not in written or row.part not in written[row.name][1]
         ]
         for name, (folder, _) in written.items():
-            for path in self._matching(f"{folder}/{PART}=*"):
-                rows.append((name, int(path.rsplit("=", 1)[1]), folder, mark))
+            rows += [(name, part, folder, mark) for part in self.parts_in(folder)]
         manifest = self.spark.createDataFrame(rows, MANIFEST).coalesce(1)
         manifest.write.mode("overwrite").parquet(f"{self.folder}/manifests/{number + 1:012d}")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martforge.functions.versions import current_lines
+from martforge.plans import upsert
 from martforge.plans.incremental import DailyRevenueMart
 from martforge.plans.upsert import MAX_LAYERS, FactTable
 from martforge.schema import RAW_DDL
@@ -110,3 +111,12 @@ def test_refresh_after_a_stop_gives_the_same_mart(spark, scratch, monkeypatch):
     assert mart.refresh(lines)
     assert not mart.refresh(lines)
     assert set(rows_of(mart.read(calendar))) == {("2024-01-06", 5.0), (None, None)}
+
+
+def test_merge_of_new_lines_does_not_move_them_between_tasks(spark, scratch, monkeypatch):
+    table = FactTable(spark, scratch)
+    with monkeypatch.context() as patched:
+        patched.setattr(upsert, "by_key_range", stop)
+        table.merge(feed(spark, line(1, 20240105, "5.00", 0), line(2, 20240105, "6.00", 0)))
+        table.merge(feed(spark, line(2, 20240105, "7.00", 1)))
+    assert sorted(rows_of(table.read().select("order_line_key", "net_amount"))) == [(1, Decimal("5.00")), (2, Decimal("7.00"))]
