@@ -3,9 +3,11 @@
 ``LineVersionStore`` applies batches of line versions.  For every line whose
 version changes it takes the old version's measures off its date and basket
 and adds the new one's, so only the totals that a batch touches are worked
-out again.  Lines, totals and the batch's mark are published together: after
-a stop the batch is applied again from the same start, and a batch that was
-already applied changes nothing.
+out again.  Lines and basket totals are kept in layers, one for each batch,
+so a batch costs about what it brings; readers put the layers together.
+Lines, totals and the batch's mark are published together: after a stop the
+batch is applied again from the same start, and a batch that was already
+applied changes nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.versions import current_lines
-from martforge.plans.upsert import LINES, MAX_PARTS, RANGE_SIZE, by_key_range, line_part, line_versions, parts_of
+from martforge.plans.upsert import LINES, MAX_LAYERS, MAX_PARTS, RANGE_SIZE, write_layer
 from martforge.schema import RAW_DDL
 from martforge.sources.snapshots import PART, SnapshotStore
 from martforge.sources.workspace import reliable_checkpoint
@@ -30,6 +32,9 @@ TOTALS = {
 TOTALS_DDL = ", ".join(f"{name} {kind}" for name, kind in TOTALS.items())
 DATES_DDL = f"date_key int, {TOTALS_DDL}"
 BASKETS_DDL = f"customer_key bigint, date_key int, {TOTALS_DDL}"
+BASKET = ["customer_key", "date_key"]
+#: As many repeated keys are sent to every task, at most; more are joined by a shuffle.
+SENT_KEYS = 2_000_000
 
 
 def month_part() -> Column:
@@ -41,6 +46,21 @@ def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(name).cast(kind).alias(name) for name, kind in TOTALS.items()])
 
 
+def keys_in_both(some: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct ``order_line_key`` that two frames share.
+
+    Each frame's keys become one bit mask for every 64 consecutive keys.
+    Lines are numbered as they arrive, so few masks meet instead of all keys.
+    """
+    def masks(rows: DataFrame, name: str) -> DataFrame:
+        bit = F.expr("shiftleft(1L, cast(order_line_key & 63 as int))")
+        return rows.groupBy(F.shiftright("order_line_key", 6).alias("block")).agg(F.bit_or(bit).alias(name))
+
+    both = masks(some, "some").join(masks(others, "others"), "block").withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    shared = F.getbit(F.col("some").bitwiseAND(F.col("others")), F.col("place")) == 1
+    return both.where(shared).select((F.shiftleft("block", 6) + F.col("place")).alias("order_line_key"))
+
+
 class LineVersionStore:
     """Current lines and their totals under ``folder``.
 
@@ -58,26 +78,47 @@ class LineVersionStore:
         held = self.store.mark()
         if held is not None and mark <= held:
             return
-        arriving = reliable_checkpoint(current_lines(line_versions(batch)))
-        touched = parts_of(arriving, line_part(self.range_size))
-        if not touched:
+        layer = write_layer(self.store, batch, self.range_size)
+        if layer is None:
             return
-        stored = self.store.read(LINES, RAW_DDL["fact_order_line"], touched)
-        merged = current_lines(arriving.unionByName(stored))
-        written = {LINES: (self.store.write_parts(by_key_range(merged, self.range_size)), touched)}
-
-        changes = reliable_checkpoint(summed(self._changes(arriving, stored), ["customer_key", "date_key"]))
-        months = parts_of(changes, month_part())
+        written = {LINES: layer}
+        stored = self.store.read(LINES, RAW_DDL["fact_order_line"], self.store.parts_in(layer[0]))
+        changes, months = self._write_changes(batch, stored)
         if months:
-            baskets = summed(self.baskets(months).unionByName(changes), ["customer_key", "date_key"])
-            written["baskets"] = (self._write_totals(baskets), months)
-            by_date = summed(changes, ["date_key"])
+            written["baskets"] = self._basket_layer(changes, months)
+            by_date = reliable_checkpoint(summed(self._read_baskets(changes), ["date_key"]))
             dates = reliable_checkpoint(summed(self.dates(months).unionByName(by_date), ["date_key"]))
-            written["dates"] = (self._write_totals(dates), months)
+            left = dates.filter(F.col("lines") > 0).withColumn(PART, month_part())
+            written["dates"] = (self.store.write_parts(left.repartitionByRange(PART, "date_key")), months)
             updated = dates.join(by_date.select("date_key"), "date_key", "left_semi")
             updated.coalesce(1).write.mode("overwrite").parquet(f"{self.updates_path}/batch={mark}")
         self.store.publish(written, mark)
 
+    def _write_changes(self, batch: DataFrame, stored: DataFrame) -> tuple[str, list[int]]:
+        """Write what a batch adds to the totals of baskets; returns the folder and its parts."""
+        columns = ["order_line_key", *MEASURES, "loaded_at"]
+        stored = stored.select(*columns)
+        repeated = reliable_checkpoint(keys_in_both(batch, stored))
+        if repeated.count() <= SENT_KEYS:
+            repeated = F.broadcast(repeated)
+        replaced = current_lines(stored.join(repeated, "order_line_key", "left_semi"))
+        changes = summed(self._changes(current_lines(batch.select(*columns)), replaced), BASKET)
+        folder = self.store.write_parts(changes.withColumn(PART, month_part()))
+        return folder, self.store.parts_in(folder)
+
+    def _read_baskets(self, folder: str) -> DataFrame:
+        return self.store.spark.read.schema(BASKETS_DDL).parquet(folder).drop(PART)
+
+    def _basket_layer(self, changes: str, months: list[int]) -> tuple[str, list[int]]:
+        """The layer to publish for written changes, and the parts that it replaces: those with many layers are summed up."""
+        layers = self.store.layers("baskets")
+        full = [month for month in months if layers[month] >= MAX_LAYERS]
+        if not full:
+            return changes, full
+        stored = self.store.read("baskets", BASKETS_DDL, full)
+        totals = summed(stored.unionByName(self._read_baskets(changes)), BASKET)
+        return self.store.write_parts(totals.withColumn(PART, month_part())), full
+
     def _changes(self, arriving: DataFrame, stored: DataFrame) -> DataFrame:
         """What each changed line adds to its totals, and what its old version takes off."""
         old = stored.select("order_line_key", F.struct(*MEASURES, "loaded_at").alias("old"))
@@ -99,13 +140,9 @@ class LineVersionStore:
             (F.col("sign") * F.coalesce("profit_amount", F.lit(0))).alias("profit"),
         )
 
-    def _write_totals(self, totals: DataFrame) -> str:
-        left = totals.filter(F.col("lines") > 0).withColumn(PART, month_part())
-        return self.store.write_parts(left.repartitionByRange(PART, *totals.columns[:-len(TOTALS)]))
-
     def current_fact(self) -> DataFrame:
         """The current version of every line seen so far (fact columns)."""
-        return self.store.read(LINES, RAW_DDL["fact_order_line"])
+        return current_lines(self.store.read(LINES, RAW_DDL["fact_order_line"]))
 
     def dates(self, parts: list[int] | None = None) -> DataFrame:
         """Totals per ``date_key`` that has current lines."""
@@ -113,7 +150,7 @@ class LineVersionStore:
 
     def baskets(self, parts: list[int] | None = None) -> DataFrame:
         """Totals per ``customer_key`` and ``date_key`` that have current lines."""
-        return self.store.read("baskets", BASKETS_DDL, parts)
+        return summed(self.store.read("baskets", BASKETS_DDL, parts), BASKET).filter(F.col("lines") > 0)
 
     def date_updates(self) -> DataFrame:
         """New totals of each date that a batch changed, with the batch's mark; no lines: the date is gone."""

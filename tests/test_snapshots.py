@@ -13,7 +13,7 @@ from martforge.plans.upsert import MAX_LAYERS, FactTable
 from martforge.schema import RAW_DDL
 from martforge.sources.snapshots import SnapshotStore
 from martforge.streaming import jobs
-from martforge.streaming.versions import LineVersionStore
+from martforge.streaming.versions import BASKETS_DDL, LineVersionStore, keys_in_both
 from tests.compare import assert_same_rows, rows_of
 
 START = dt.datetime(2024, 6, 1, 12)
@@ -120,3 +120,20 @@ def test_merge_of_new_lines_does_not_move_them_between_tasks(spark, scratch, mon
         table.merge(feed(spark, line(1, 20240105, "5.00", 0), line(2, 20240105, "6.00", 0)))
         table.merge(feed(spark, line(2, 20240105, "7.00", 1)))
     assert sorted(rows_of(table.read().select("order_line_key", "net_amount"))) == [(1, Decimal("5.00")), (2, Decimal("7.00"))]
+
+
+def test_a_batch_adds_to_stored_lines_and_baskets_without_writing_them_anew(spark, scratch):
+    store = LineVersionStore(spark, scratch)
+    files = lambda: {file for name, schema in (("lines", RAW_DDL["fact_order_line"]), ("baskets", BASKETS_DDL)) for file in store.store.read(name, schema).inputFiles()}
+    store.apply_batch(feed(spark, *[line(key, 20240105, "5.00", 0) for key in range(20)]), 0)
+    for minute in range(1, MAX_LAYERS + 2):
+        before = files()
+        store.apply_batch(feed(spark, line(3, 20240105, f"{minute}.00", minute), line(4, 20240105, "9.00", -minute)), minute)
+        assert before < files() or minute == MAX_LAYERS
+        assert rows_of(store.baskets().select("lines", "revenue")) == [(20, Decimal(95 + minute))]
+
+
+def test_keys_in_both_finds_single_keys_of_any_size(spark):
+    some, others = [-65, -64, -1, 0, 63, 64, 2**62 + 5], [-65, -63, -1, 1, 63, 65, 2**62 + 5, 2**62 + 5]
+    frames = [spark.createDataFrame([(key,) for key in keys], "order_line_key bigint") for keys in (some, others)]
+    assert sorted(rows_of(keys_in_both(*frames))) == [(-65,), (-1,), (63,), (2**62 + 5,)]
