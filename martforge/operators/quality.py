@@ -30,6 +30,8 @@ from martforge.sources.workspace import reliable_checkpoint
 
 LATE_AFTER_DAYS = 2
 COST_RATIO = "0.6"
+#: As many failing keys are sent to every task, at most; more are joined by a shuffle.
+SENT_KEYS = 1_000_000
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -144,21 +146,43 @@ def accepted_dimensions(star: Star) -> dict[str, DataFrame]:
     }
 
 
+def failing_keys(fact: DataFrame, accepted: dict[str, DataFrame]) -> DataFrame:
+    """key_name and key_value of the keys that lines use and no accepted dimension row has."""
+    names = [key for _, key, _ in FOREIGN_KEYS]
+    used = (
+        fact.select(*[F.col(key).cast("bigint").alias(key) for key in names])
+        .unpivot([], names, "key_name", "key_value")
+        .filter(F.col("key_value").isNotNull())
+        .distinct()
+    )
+    known = _union([
+        accepted[dim].select(F.lit(key).alias("key_name"), F.col(key).cast("bigint").alias("key_value"))
+        for _, key, dim in FOREIGN_KEYS
+    ])
+    return used.join(known, ["key_name", "key_value"], "left_anti")
+
+
 def fact_rejects(fact: DataFrame, accepted: dict[str, DataFrame]) -> DataFrame:
-    """Fact lines with ``reason`` = the first of the six keys that is NULL or not accepted, and ``key_value``."""
+    """Fact lines with ``reason`` = the first of the six keys that is NULL or not accepted, and ``key_value``.
+
+    Lines meet the few keys that fail, not all accepted ones: a customer with
+    a large share of the lines would bring them all to one task.
+    """
+    failing = reliable_checkpoint(failing_keys(fact, accepted))
+    few = failing.count() <= SENT_KEYS
     out = fact
     flags = []
-    for i, (_, key, dim) in enumerate(FOREIGN_KEYS):
-        known = accepted[dim].select(F.col(key).alias(f"_k{i}")).distinct().withColumn(f"_ok{i}", F.lit(True))
-        out = out.join(known, out[key] == known[f"_k{i}"], "left").drop(f"_k{i}")
-        flags.append((key, F.col(f"_ok{i}").isNull()))
+    for i, (_, key, _) in enumerate(FOREIGN_KEYS):
+        bad = failing.filter(F.col("key_name") == key).select(F.col("key_value").alias(f"_k{i}"), F.lit(True).alias(f"_bad{i}"))
+        out = out.join(F.broadcast(bad) if few else bad, F.col(key) == F.col(f"_k{i}"), "left").drop(f"_k{i}")
+        flags.append((key, F.col(key).isNull() | F.col(f"_bad{i}").isNotNull()))
     reason = F.lit(None).cast("string")
     value = F.lit(None).cast("bigint")
     for key, bad in reversed(flags):
         reason = F.when(bad, F.lit(key)).otherwise(reason)
         value = F.when(bad, F.col(key).cast("bigint")).otherwise(value)
     return out.withColumn("reason", reason).withColumn("key_value", value).drop(
-        *[f"_ok{i}" for i in range(len(FOREIGN_KEYS))]
+        *[f"_bad{i}" for i in range(len(FOREIGN_KEYS))]
     )
 
 

@@ -38,3 +38,12 @@ def test_models_read_the_fact_once_however_often_they_are_fit(spark, sf0001, nam
     result = getattr(reports, name)(spark, sf0001)
     assert sum(len(_fact_scans(frame)) for frame in written) == 1
     assert _fact_scans(result) == []
+
+
+def test_rejected_lines_are_not_gathered_by_customer(spark, sf0001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = reports.quarantined_order_lines(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(order_line_key" in plan and "hashpartitioning(customer_key" not in plan
