@@ -47,3 +47,9 @@ def test_rejected_lines_are_not_gathered_by_customer(spark, sf0001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "hashpartitioning(order_line_key" in plan and "hashpartitioning(customer_key" not in plan
+
+
+def test_growing_dimensions_are_joined_while_lines_are_narrow(spark, sf0001):
+    plan = reports.enriched_order_lines(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    tables = [line for line in plan.splitlines() if "Relation" in line]
+    assert ["order_line_key" in tables[0], "registration_date" in tables[1], "launch_date" in tables[2]] == [True] * 3
