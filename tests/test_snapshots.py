@@ -137,3 +137,12 @@ def test_keys_in_both_finds_single_keys_of_any_size(spark):
     some, others = [-65, -64, -1, 0, 63, 64, 2**62 + 5], [-65, -63, -1, 1, 63, 65, 2**62 + 5, 2**62 + 5]
     frames = [spark.createDataFrame([(key,) for key in keys], "order_line_key bigint") for keys in (some, others)]
     assert sorted(rows_of(keys_in_both(*frames))) == [(-65,), (-1,), (63,), (2**62 + 5,)]
+
+
+def test_daily_totals_follow_corrections_while_stored_lines_stay_where_they_are(spark, scratch):
+    store = LineVersionStore(spark, scratch)
+    store.apply_batch(feed(spark, line(1, 20240105, "5.00", 0), line(2, 20240105, "6.00", 0)), 0)
+    before = set(store.current_fact().inputFiles())
+    store.apply_batch(feed(spark, line(2, 20240106, "7.00", 1)), 1)
+    assert before < set(store.current_fact().inputFiles())
+    assert sorted(rows_of(jobs.daily_revenue_result(store))) == [(20240105, 1, Decimal("5.00")), (20240106, 1, Decimal("7.00"))]
