@@ -146,3 +146,12 @@ def test_daily_totals_follow_corrections_while_stored_lines_stay_where_they_are(
     store.apply_batch(feed(spark, line(2, 20240106, "7.00", 1)), 1)
     assert before < set(store.current_fact().inputFiles())
     assert sorted(rows_of(jobs.daily_revenue_result(store))) == [(20240105, 1, Decimal("5.00")), (20240106, 1, Decimal("7.00"))]
+
+
+def test_refresh_leaves_stored_lines_where_they_are(spark, scratch):
+    lines = feed(spark, line(1, 20240105, "5.00", 0), line(2, 20240105, "6.00", 1))
+    mart = DailyRevenueMart(spark, scratch)
+    assert mart.refresh(lines, up_to=F.lit(START))
+    before = set(mart.lines.current_fact().inputFiles())
+    assert mart.refresh(lines)
+    assert before < set(mart.lines.current_fact().inputFiles())
