@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
+from martforge.operators import factors
 from martforge.operators.factors import als_product_recommendations, best_unbought, purchase_factors
 from martforge.operators.models import product_demand_forecast
 from martforge.operators.recommend import recommend_for_anchors
@@ -30,6 +31,18 @@ def test_blocks_equal_full_scoring(spark, sf0001):
     assert len(got.get(1, {})) < 4
 
 
+def test_search_takes_few_turns(spark, monkeypatch):
+    turns = []
+    monkeypatch.setattr(factors, "reliable_checkpoint", lambda rows: turns.append(1) or rows.localCheckpoint())
+    # Products of equal length, made up so that no customer is done before the last one.
+    products = spark.range(1, 201).selectExpr("id as product_key", "array(float(1), float(0)) as features")
+    customers = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "customer_key bigint, features array<float>")
+    bought = spark.createDataFrame([(1, 1), (1, 7), (2, 200)], "customer_key bigint, product_key bigint")
+    found = best_unbought(customers, products, bought, 4, block=5).orderBy("customer_key", "rec_rank").collect()
+    assert [(r["customer_key"], r["product_key"]) for r in found] == [(1, 2), (1, 3), (1, 4), (1, 5), (2, 1), (2, 2), (2, 3), (2, 4)]
+    assert len(turns) <= 6
+
+
 def test_recommends_nothing_without_purchases(spark, sf0001):
     star = load_star(spark, sf0001)
     returned = star.fact.withColumn("quantity", F.lit(-1).cast("long"))
