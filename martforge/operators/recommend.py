@@ -30,6 +30,8 @@ from martforge.schema import Star
 from martforge.sources.workspace import reliable_checkpoint
 
 SCORE_TYPE = "decimal(38,18)"
+#: Frames of so many rows at most are sent to every task; larger ones are joined by a shuffle.
+SENT_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -179,24 +181,27 @@ def customer_products(fact: DataFrame, products: DataFrame) -> DataFrame:
 def co_purchases(anchors: DataFrame, others: DataFrame, chunk: int = 512) -> DataFrame:
     """freq(a, p) for every product a of ``anchors`` and p of ``others`` that share a customer.
 
-    Both frames have the columns of :func:`customer_products`.  A customer's
-    anchors are split into salted slices of about ``chunk`` and its other
-    products are copied to each, so that the guest account, which buys nearly
-    everything, spreads over many tasks.  Pairs are summed map-side before
-    the shuffle on (anchor, product).
+    Both frames have the columns of :func:`customer_products`.  The anchors of
+    a customer who has many are split into salted slices of about ``chunk``
+    and the customer's other products are copied to each, so that the guest
+    account, which buys nearly everything, spreads over many tasks.  Pairs are
+    summed map-side before the shuffle on (anchor, product).
     """
-    slices = anchors.groupBy("customer_key").agg(F.ceil(F.count("*") / F.lit(chunk)).cast("int").alias("_slices"))
-    left = anchors.join(slices, "customer_key").select(
+    sizes = anchors.groupBy("customer_key").agg(F.ceil(F.count("*") / F.lit(chunk)).cast("int").alias("_slices"))
+    # Anyone beyond the largest SENT_ROWS customers holds too small a share of all rows to need slices.
+    largest = F.broadcast(sizes.filter(F.col("_slices") > 1).orderBy(F.col("_slices").desc(), "customer_key").limit(SENT_ROWS))
+    slices = F.coalesce("_slices", F.lit(1))
+    left = anchors.join(largest, "customer_key", "left").select(
         "customer_key",
         F.col("product_key").alias("anchor_key"),
         F.col("n").alias("n_a"),
-        F.pmod(F.xxhash64("product_key"), F.col("_slices")).cast("int").alias("_slice"),
+        F.pmod(F.xxhash64("product_key"), slices).cast("int").alias("_slice"),
     )
-    right = others.join(slices, "customer_key").select(
+    right = others.join(largest, "customer_key", "left").select(
         "customer_key",
         "product_key",
         F.col("n").alias("n_p"),
-        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
+        F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice"),
     )
     return (
         left.join(right, ["customer_key", "_slice"])
@@ -206,6 +211,11 @@ def co_purchases(anchors: DataFrame, others: DataFrame, chunk: int = 512) -> Dat
     )
 
 
+def _sent_if_few(rows: DataFrame, most: int) -> DataFrame:
+    """``rows``, which are ``most`` at most, marked to be sent to every task if that stays small."""
+    return F.broadcast(rows) if most <= SENT_ROWS else rows
+
+
 def _first_candidates(products: DataFrame, keep: int, w: Weights) -> DataFrame:
     """anchor_key, product_key, recommendation_score without association: the best overall and of the anchor's category."""
     cat_score = F.round(F.col("_base") + F.lit(w.category), 2)
@@ -262,21 +272,22 @@ def recommend_for_anchors(
     anchors = products.select(F.col("product_key").alias("anchor_key"), F.col("item_cat").alias("_acat"), F.col("_length").alias("_alen"))
 
     ranked = Window.partitionBy("anchor_key").orderBy(F.col("recommendation_score").desc(), F.col("product_key").asc())
-    best, unsettled = _first_candidates(products, k + 1, weights), anchors
+
+    def top(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("rec_rank", F.row_number().over(ranked).cast("int")).filter(F.col("rec_rank") <= k)
+
+    best, unsettled, bought = _first_candidates(products, k + 1, weights), anchors, counts
     scored, upto = 0, block
     while True:
-        strong = products.filter((F.col("_place") > scored) & (F.col("_place") <= upto))
-        sides = [
-            counts.join(unsettled.select(F.col("anchor_key").alias("product_key")), "product_key", "left_semi"),
-            counts.join(strong, "product_key", "left_semi"),
-        ]
-        pairs = co_purchases(*sides).join(strong.select("product_key", "item_cat", "_base"), "product_key").join(anchors, "anchor_key")
+        # Each of the two orders has one product at a place.
+        strong = _sent_if_few(products.filter((F.col("_place") > scored) & (F.col("_place") <= upto)), 2 * (upto - scored))
+        pairs = co_purchases(bought, counts.join(strong, "product_key", "left_semi"))
+        pairs = pairs.join(strong.select("product_key", "item_cat", "_base"), "product_key").join(unsettled, "anchor_key")
         # A candidate scored without its association earlier now has its full, higher score.
-        merged = best.unionByName(_scored(pairs, weights)).groupBy("anchor_key", "product_key").agg(
+        merged = best.unionByName(top(_scored(pairs, weights)).drop("rec_rank")).groupBy("anchor_key", "product_key").agg(
             F.max("recommendation_score").alias("recommendation_score")
         )
-        best = merged.withColumn("rec_rank", F.row_number().over(ranked).cast("int")).filter(F.col("rec_rank") <= k)
-        best = reliable_checkpoint(best)
+        best = reliable_checkpoint(top(merged))
         length, base = products.filter(F.col("_place") > upto).agg(F.max("_length"), F.max("_base").cast("double")).first()
         if length is None:
             break
@@ -284,8 +295,11 @@ def recommend_for_anchors(
         limit = float(weights.association) * F.col("_alen") * length * (1 + 1e-9) + float(weights.category) + base + 0.02
         settled = best.join(anchors, "anchor_key").filter((F.col("rec_rank") == k) & (F.col("recommendation_score") > limit))
         unsettled = reliable_checkpoint(anchors.join(settled, "anchor_key", "left_anti"))
-        if unsettled.isEmpty():
+        left = unsettled.count()
+        if not left:
             break
+        unsettled = _sent_if_few(unsettled, left)
+        bought = counts.join(unsettled.select(F.col("anchor_key").alias("product_key")), "product_key", "left_semi")
         best, scored, upto = best.drop("rec_rank"), upto, upto * 8
     return best.join(metrics, "product_key").select("anchor_key", "rec_rank", "product_key", "product_name", "recommendation_score")
 
