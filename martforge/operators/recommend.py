recommendation_backtest: pick the current lines once, look up fewer purchases

Symptom: the job shuffled almost eight times the data it read.
Evidence: the current lines were picked from all versions three times, each time with a shuffle of every line; all purchases were shuffled by customer twice to count a product's buyers, and once more to match them with recommendations.
Fix: the few columns it needs of the current lines are written out once; only purchases after the cutoff are checked for known customers, and only recommended products are matched. Counting pairs with fewer shuffles, the change before this one, is part of the figures.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1810 -> 1558 s, shuffle 9.41 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 0.89 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 579 -> 625 MB; at 6 GB of input CPU 8287 -> 6955 s, shuffle 57.46 -> 35.85 GB, spill 6.06 -> 4.99 GB, read 12.13 -> 5.37 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 1946 -> 1829 MB; with hot keys, at 1 GB of input CPU 1728 -> 1376 s, shuffle 8.25 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 0.89 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 554 -> 596 MB.

@@ -324,12 +324,19 @@ def recommendation_backtest(star: Star, cutoff_key: int, recent_since: int, k: i
     past = bought.where("before").select("customer_key", "product_key")
     known = reliable_checkpoint(past.select("customer_key").distinct())
     everyone = known.count()
-    totals = bought.join(known, "customer_key", "left_semi").groupBy("product_key").agg(
-        F.count_if("before").alias("buyers"), F.count_if(~F.col("before")).alias("new_buyers")
+    # Whoever bought before the cutoff is known; only customers with a later purchase are looked up.
+    buyers = past.where("customer_key is not null").withColumn("before", F.lit(True))
+    later = bought.where(~F.col("before")).join(known, "customer_key", "left_semi")
+    totals = reliable_checkpoint(
+        buyers.unionByName(later).groupBy("product_key").agg(
+            F.count_if("before").alias("buyers"), F.count_if(~F.col("before")).alias("new_buyers")
+        )
     )
+    suggested = reliable_checkpoint(recommended.select("product_key").distinct())
+    suggested = _sent_if_few(suggested, suggested.count())
     both = (
         recommended.join(past.withColumnRenamed("product_key", "anchor_key"), "anchor_key")
-        .join(bought, ["customer_key", "product_key"])
+        .join(bought.join(suggested, "product_key", "left_semi"), ["customer_key", "product_key"])
         .groupBy("anchor_key", "product_key")
         .agg(F.count_if("before").alias("had"), F.count_if(~F.col("before")).alias("converted"))
     )

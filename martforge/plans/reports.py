@@ -422,7 +422,7 @@ def product_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
 
 
 def recommendation_backtest(spark: SparkSession, path: str) -> DataFrame:
-    return recommend.recommendation_backtest(load_star(spark, path), int(FORECAST_CUTOFF.replace("-", "")), RECENT_SINCE, TOP_K)
+    return recommend.recommendation_backtest(_read_once(load_star(spark, path)), int(FORECAST_CUTOFF.replace("-", "")), RECENT_SINCE, TOP_K)
 
 
 def als_product_recommendations(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martforge.operators import factors
 from martforge.operators.factors import als_product_recommendations, best_unbought, purchase_factors
 from martforge.operators.models import product_demand_forecast
-from martforge.operators.recommend import recommend_for_anchors
+from martforge.operators.recommend import recommend_for_anchors, recommendation_backtest
 from martforge.plans import reports
 from martforge.sources.star import load_star
 
@@ -70,6 +70,27 @@ def test_backtest_equals_sets_of_customers(spark, sf0001):
             assert (found is None) == (share_of is None) and (found is None or abs(float(found) - share_of) <= 0.005001)
 
 
+def test_backtest_with_lines_that_lack_customer_or_day(spark, sf0001):
+    cutoff, star = 20240701, load_star(spark, sf0001)
+    fact = star.fact.withColumns({
+        "customer_key": F.when(F.col("customer_key") % 5 != 0, F.col("customer_key")),
+        "date_key": F.when(F.col("order_line_key") % 7 != 0, F.col("date_key")),
+    })
+    before, after = {}, {}
+    for customer, day, product in fact.where("date_key is not null").select("customer_key", "date_key", "product_key").collect():
+        (before if day < cutoff else after).setdefault(product, set()).add(customer)
+    # Lines without a customer count as one customer in all, who is nobody's buyer.
+    everyone = len(set().union(*before.values()))
+    known = set().union(*before.values()) - {None}
+    rows = recommendation_backtest(star.with_fact(fact), cutoff, reports.RECENT_SINCE).collect()
+    assert None in before[rows[0]["product_key"]] and len(rows) > 4
+    for row in rows:
+        had, later = before.get(row["product_key"], set()) - {None}, after.get(row["product_key"], set()) & known
+        prospects = before.get(row["anchor_key"], set()) - {None} - had
+        assert (row["prospects"], row["converted"]) == (len(prospects), len(prospects & later))
+        assert abs(float(row["baseline_pct"]) - 100 * len(later - had) / (everyone - len(had))) <= 0.005001
+
+
 def test_forecast_beats_last_year(spark, sf001):
     fact = load_star(spark, sf001).fact
     cutoff = dt.date(2024, 7, 1)

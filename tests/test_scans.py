@@ -21,7 +21,7 @@ def test_priced_lines_read_the_fact_once(spark, sf0001, name):
     assert len(_fact_scans(getattr(reports, name)(spark, sf0001))) == 1
 
 
-@pytest.mark.parametrize("name", ["cross_sell", "cross_sell_lookback", "recommendation_scores", "recommend_products", "calendar_audit"])
+@pytest.mark.parametrize("name", ["cross_sell", "cross_sell_lookback", "recommendation_scores", "recommend_products", "recommendation_backtest", "calendar_audit"])
 def test_reports_with_several_branches_write_the_lines_they_need_once(spark, sf0001, name, monkeypatch):
     written = []
     for module in (reports, quality):
