daily_revenue_stream: read each batch once from its source

Symptom: every batch of order lines was read four times from the stream's files, mostly with all columns.
Evidence: Spark's event log shows one scan each to list the parts a batch touches, to write it, to find repeated keys and to pick current lines.
Fix: the batch is written first and its parts are listed from the folder; repeated keys and current lines come from what was written, by column. When a part with many layers is written anew, the batch is read as before. All users of the line store and the fact table share this.
Effect: at 1 GB of input CPU 1170 -> 1138 s, shuffle 2.55 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 5.32 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5521 -> 5186 s, shuffle 15.34 -> 15.34 GB, spill 7.52 -> 7.32 GB, read 47.02 -> 31.98 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 1266 -> 1177 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 5.29 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -51,17 +51,18 @@ def write_layer(store: SnapshotStore, batch: DataFrame, range_size: int) -> tupl
     """Write a batch of line versions as a new layer, to be published; None for an empty batch.
 
     Returns its folder and the parts that it replaces, which are those with
-    many layers.  Rows are written by the tasks that read them: as lines
-    arrive roughly in the order of their keys, each task writes few parts.
+    many layers.  If there are none, the folder holds the rows of the batch.
+    Rows are written by the tasks that read them: as lines arrive roughly in
+    the order of their keys, each task writes few parts.
     """
     arriving = line_versions(batch)
-    touched = parts_of(arriving, line_part(range_size))
-    if not touched:
-        return None
-    layers = store.layers(LINES)
-    full = [part for part in touched if layers[part] >= MAX_LAYERS]
+    full = [part for part, layers in store.layers(LINES).items() if layers >= MAX_LAYERS]
+    if full:
+        touched = parts_of(arriving, line_part(range_size))
+        full = [part for part in full if part in touched]
     if not full:
-        return store.write_parts(arriving.withColumn(PART, line_part(range_size))), full
+        folder = store.write_parts(arriving.withColumn(PART, line_part(range_size)))
+        return (folder, full) if store.parts_in(folder) else None
     stored = store.read(LINES, RAW_DDL["fact_order_line"], full)
     return store.write_parts(by_key_range(current_lines(arriving.unionByName(stored)), range_size)), full
 

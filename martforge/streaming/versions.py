@@ -83,6 +83,9 @@ class LineVersionStore:
             return
         written = {LINES: layer}
         stored = self.store.read(LINES, RAW_DDL["fact_order_line"], self.store.parts_in(layer[0]))
+        if not layer[1]:
+            # The layer is the batch itself, from which only the needed columns are read.
+            batch = self.store.spark.read.schema(RAW_DDL["fact_order_line"]).parquet(layer[0])
         changes, months = self._write_changes(batch, stored)
         if months:
             written["baskets"] = self._basket_layer(changes, months)

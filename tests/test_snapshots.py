@@ -155,3 +155,15 @@ def test_refresh_leaves_stored_lines_where_they_are(spark, scratch):
     before = set(mart.lines.current_fact().inputFiles())
     assert mart.refresh(lines)
     assert before < set(mart.lines.current_fact().inputFiles())
+
+
+def test_a_batch_is_read_once(spark, scratch):
+    store, read = LineVersionStore(spark, scratch), spark.sparkContext.accumulator(0)
+    lines = [line(1, 20240105, "5.00", 0), line(2, None, None, 0, None), line(2, None, None, 0, None)]
+    store.apply_batch(feed(spark, *lines), 0)
+    arriving = spark.sparkContext.parallelize([line(1, 20240106, "7.00", 1), line(3, 20240105, None, 1)], 2)
+    store.apply_batch(spark.createDataFrame(arriving.map(lambda row: read.add(1) or row), RAW_DDL["fact_order_line"]), 1)
+    assert read.value == 2
+    assert sorted(rows_of(jobs.daily_revenue_result(store))) == [(20240105, 1, None), (20240106, 1, Decimal("7.00"))]
+    store.apply_batch(feed(spark), 2)
+    assert store.store.mark() == 1 and store.current_fact().count() == 3
